@@ -92,7 +92,7 @@ def exclude_seen(candidates: DataFrame, history: DataFrame) -> DataFrame:
     seen = history.select("seq", F.col("item_id").alias("candidate_id"))
     return candidates.select("seq", "user_id", "candidate_id").join(
         seen, ["seq", "candidate_id"], "left_anti"
-    )
+    ).select("seq", "user_id", "candidate_id")
 
 
 def candidate_evidence(

@@ -6,7 +6,6 @@ Each function takes ``(spark, data_dir)`` and reads ``<data_dir>/<table>.parquet
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flicksift.operators import similarity as sim
 from flicksift.session import materialize
@@ -47,16 +46,3 @@ def similarity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.top_k_neighbors(item_similarity(spark, data_dir))
-
-
-__all__ = [
-    "F",
-    "item_similarity",
-    "item_vectors",
-    "load_item_vectors",
-    "neighbor_index",
-    "neighbor_lists",
-    "similarity_edges",
-    "similarity_lookup",
-    "top_k_index",
-]
