@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flicksift.functions.vectors import as_double_vector, dot
+
 from flicksift.operators.blocks import DEFAULT_BLOCK_ROWS, blocked_top_k
 
 TOP_N = 100
