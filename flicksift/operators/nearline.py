@@ -161,6 +161,14 @@ def rank_scores(scores: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def rank_by_user(rows: DataFrame) -> DataFrame:
+    """Rank ``user_id, item_id, score`` rows per user by score, then item id."""
+    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
+    return rows.select(
+        "user_id", F.row_number().over(w).cast("int").alias("rank"), "item_id", "score"
+    )
+
+
 def score_events(
     targets: DataFrame,
     history: DataFrame,

@@ -43,13 +43,16 @@ def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def offline_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save, and report ``n_ratings, n_users, n_items, mse`` on the training rows."""
     train, users, items, _ = train_and_save(spark, data_dir)
-    counts = train.agg(
+    u = users.select("user_id", as_double_vector(F.col("features")).alias("_u"))
+    i = items.select("item_id", as_double_vector(F.col("features")).alias("_i"))
+    rows = train.join(u, "user_id", "left").join(F.broadcast(i), "item_id", "left")
+    err = F.col("rating") - dot(F.col("_u"), F.col("_i"))
+    return rows.agg(
         F.count("*").alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("item_id").alias("n_items"),
+        F.avg(err * err).alias("mse"),
     )
-    mse = fx.training_mse(fx.rating_residuals(train, users, items)).select("mse")
-    return counts.crossJoin(mse)
 
 
 def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +60,13 @@ def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     where ``mean_rmse`` predicts the mean training rating for the same rows."""
     train, users, items, _ = train_and_save(spark, data_dir)
     holdout = ratings.holdout_ingest(read_table(spark, data_dir, "holdout_ratings"))
-    mean = train.agg(F.avg("rating").alias("_mean"))
+    mean = train.agg(F.avg("rating")).first()[0]
     u = users.select("user_id", as_double_vector(F.col("features")).alias("_u"))
     i = items.select("item_id", as_double_vector(F.col("features")).alias("_i"))
-    rows = holdout.join(u, "user_id", "left").join(i, "item_id", "left").crossJoin(mean)
+    rows = holdout.join(u, "user_id", "left").join(i, "item_id", "left")
     scored = F.col("_u").isNotNull() & F.col("_i").isNotNull()
     err = F.col("rating") - dot(F.col("_u"), F.col("_i"))
-    base = F.col("rating") - F.col("_mean")
+    base = F.col("rating") - F.lit(mean)
     return rows.agg(
         F.count_if(scored).alias("n_scored"),
         F.count_if(~scored).alias("n_cold"),

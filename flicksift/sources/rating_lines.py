@@ -24,7 +24,8 @@ from flicksift.functions.text import (
 EVENT_ORDER = ("arrived_at", "seq")
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` plus typed ``user_id, item_id, rating`` and a reject ``reason`` (null when valid)."""
     tokens = split_exact(strip_trailing_blanks(F.col("line")), " ")
     user = to_integer(F.get(F.col("_tok"), 0))
     item = to_integer(F.get(F.col("_tok"), 1))
@@ -54,14 +55,14 @@ def valid_rating_events(lines: DataFrame) -> DataFrame:
     ``lines`` has ``seq, arrived_at, line``; redelivered lines stay, each is
     one event. Works on batch and streaming DataFrames alike.
     """
-    return _parsed(lines).where(F.col("reason").isNull()).select(
+    return parse_lines(lines).where(F.col("reason").isNull()).select(
         "seq", "arrived_at", "user_id", "item_id", "rating"
     )
 
 
 def rating_line_rejects(lines: DataFrame) -> DataFrame:
     """The quarantine: ``seq, arrived_at, line, reason`` for every invalid line."""
-    return _parsed(lines).where(F.col("reason").isNotNull()).select(
+    return parse_lines(lines).where(F.col("reason").isNotNull()).select(
         "seq", "arrived_at", "line", "reason"
     )
 
