@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flicksift.operators.sequence import ordinal_within_key
+from flicksift.session import materialize
 from flicksift.sources.rating_lines import EVENT_ORDER
 
 MAX_HISTORY = 100
@@ -37,8 +38,12 @@ def sized_broadcast(df: DataFrame, max_rows: int = INDEX_BROADCAST_ROWS) -> Data
 
 
 def order_events(events: DataFrame) -> DataFrame:
-    """Add ``idx``: the event's position among its user's events, from 1."""
-    return ordinal_within_key(events, "user_id", list(EVENT_ORDER), "idx")
+    """Add ``idx``: the event's position among its user's events, from 1.
+
+    The result is written to the shared checkpoint folder: every later step
+    reads it, and recomputing it would repeat the range sampling and shuffles.
+    """
+    return materialize(ordinal_within_key(events, "user_id", list(EVENT_ORDER), "idx"))
 
 
 def latest_events(ordered: DataFrame) -> DataFrame:

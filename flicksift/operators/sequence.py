@@ -15,14 +15,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with at most this many rows is numbered by one task with a plain
+# window; a larger key is split across tasks (see ranged_ordinal_within_key).
+MAX_ROWS_PER_TASK = 2_000_000
+
 
 def ordinal_within_key(
-    df: DataFrame, key: str, order: list[str], name: str = "idx"
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    name: str = "idx",
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``name`` (bigint, from 1): the row's position within ``key`` by ``order``.
 
     ``order`` must make rows of a key distinct (e.g. ends with a unique id).
+    One aggregate (partial counts before the shuffle) finds the largest key;
+    when it fits ``max_rows_per_task`` a single window suffices, otherwise the
+    range-split form below keeps every task bounded.
     """
+    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_rows_per_task:
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    return ranged_ordinal_within_key(df, key, order, name)
+
+
+def ranged_ordinal_within_key(
+    df: DataFrame, key: str, order: list[str], name: str = "idx"
+) -> DataFrame:
+    """The range-split form of :func:`ordinal_within_key`, for very large keys."""
     ranged = df.repartitionByRange(F.col(key), *[F.col(c) for c in order]).withColumn(
         "_slice", F.spark_partition_id()
     )

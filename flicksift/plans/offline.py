@@ -130,3 +130,42 @@ def neighbor_lists_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "neighbor-lists")
     sim.neighbor_lists(edges).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One refresh from the rating file to enriched slates for all users.
+
+    Trains and saves the model, builds the neighbour index from the trained
+    item vectors, computes every user's offline top-100, replays the rating
+    stream through the nearline job with that index, upserts both tiers into a
+    new version of the list store, and assembles the enriched slates of every
+    user in it: ``user_id, tier, position, item_id, title, imdb_key, list_length``.
+    """
+    from flicksift.operators import slates as sl
+    from flicksift.sources import list_store
+    from flicksift.sources.catalog import slate_details
+    from flicksift.streaming import nearline_stream
+    from flicksift.streaming.source import read_line_stream, run_to_end
+
+    root = new_run_dir(spark, "refresh")
+    _, users, items, _ = train_and_save(spark, data_dir, f"{root}/model")
+    paths = build_index(spark, items, f"{root}/index")
+    index = spark.read.parquet(paths["index"])
+    offline_rows = list_store.pack_offline(fx.recommend_top_n(users, items, fx.TOP_N))
+    sinks = nearline_stream.NearlineSinks(f"{root}/stream")
+    lines = read_line_stream(spark, data_dir, file_glob="rating_events.parquet")
+    run_to_end(nearline_stream.start_nearline_stream(lines, index, sinks))
+    try:
+        nearline_rows = list_store.list_export(
+            nearline_stream.current_lists(spark, sinks).withColumn("tier", F.lit("nearline"))
+        ).select("key", "value")
+    except Exception:  # the stream produced no list
+        nearline_rows = spark.createDataFrame([], "key string, value string")
+    store = list_store.upsert(read_table(spark, data_dir, "list_store"), offline_rows.unionByName(nearline_rows))
+    store.write.mode("errorifexists").parquet(f"{root}/list_store")
+    stored = spark.read.parquet(f"{root}/list_store")
+    slate = sl.tiered_slate(sl.store_lists(stored), id_col="user_id")
+    details = slate_details(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "links"))
+    return sl.enrich_slate(slate, details).select(
+        "user_id", "tier", "position", "item_id", "title", "imdb_key", "list_length"
+    )

@@ -9,7 +9,7 @@ import pytest
 
 from flicksift.operators import factors as fx
 from flicksift.operators import similarity as sim
-from flicksift.operators.sequence import ordinal_within_key
+from flicksift.operators.sequence import ordinal_within_key, ranged_ordinal_within_key
 
 
 def _factors(spark, ids, vecs, id_col):
@@ -86,7 +86,12 @@ def test_ordinal_within_hot_key(spark):
         "ts": rng.integers(0, 100, n),
         "seq": np.arange(n),
     })
-    got = ordinal_within_key(spark.createDataFrame(df), "user_id", ["ts", "seq"]).toPandas()
     want = df.sort_values(["user_id", "ts", "seq"]).assign(idx=lambda d: d.groupby("user_id").cumcount() + 1)
-    merged = got.merge(want, on=["user_id", "ts", "seq"], suffixes=("", "_w"))
-    assert len(merged) == n and (merged.idx == merged.idx_w).all()
+    sdf = spark.createDataFrame(df)
+    for got in (
+        ranged_ordinal_within_key(sdf, "user_id", ["ts", "seq"]).toPandas(),
+        ordinal_within_key(sdf, "user_id", ["ts", "seq"], max_rows_per_task=100).toPandas(),
+        ordinal_within_key(sdf, "user_id", ["ts", "seq"]).toPandas(),
+    ):
+        merged = got.merge(want, on=["user_id", "ts", "seq"], suffixes=("", "_w"))
+        assert len(merged) == n and (merged.idx == merged.idx_w).all()
