@@ -21,17 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_BLOCK_ROWS = 2048
 # Upper bound, in bytes of vector payload, for broadcasting one side.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-_MEMBER = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("v", T.ArrayType(T.DoubleType())),
-    T.StructField("extra", T.IntegerType()),
-])
 
 
 def block_count(n_rows: int, block_rows: int) -> int:
@@ -252,3 +246,34 @@ def blocked_cosine_pairs(
     )
     schema = "item_id bigint, neighbor_id bigint, sim double"
     return pairs.select("lb", "rb", "l", "r").mapInArrow(_cosine_kernel(min_sim), schema)
+
+
+def grouped_cosine_pairs(
+    rows: DataFrame,
+    group_cols: list[str],
+    min_sim: float,
+    *,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Cosine pairs ``>= min_sim`` among rows sharing the same ``group_cols``.
+
+    Each group is cut into sub-blocks of at most about ``block_rows`` rows and
+    only sub-block pairs of one group are multiplied, so a very large group is
+    spread over many tasks instead of landing in one.
+    """
+    sizes = rows.groupBy(*group_cols).agg(
+        F.ceil(F.count("*") / F.lit(block_rows)).cast("int").alias("_nsub")
+    )
+    cut = rows.join(sizes, group_cols).withColumn(
+        "lb", F.pmod(F.xxhash64("id"), F.col("_nsub")).cast("int")
+    )
+    blocks = cut.groupBy(*group_cols, "lb", "_nsub").agg(
+        F.collect_list(F.struct(F.col("id"), F.col("v"), F.lit(0).alias("extra"))).alias("members")
+    )
+    left = blocks.withColumnRenamed("members", "l").withColumn(
+        "rb", F.explode(F.sequence(F.col("lb"), F.col("_nsub") - 1))
+    ).drop("_nsub")
+    right = blocks.select(*group_cols, F.col("lb").alias("rb"), F.col("members").alias("r"))
+    pairs = left.join(right, [*group_cols, "rb"])
+    schema = "item_id bigint, neighbor_id bigint, sim double"
+    return pairs.select("lb", "rb", "l", "r").mapInArrow(_cosine_kernel(min_sim), schema)

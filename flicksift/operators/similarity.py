@@ -8,11 +8,12 @@ neighbour id; after that cut, ``a`` may list ``b`` while ``b`` does not list ``a
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flicksift.functions.vectors import as_double_vector, dot, l2_norm
-from flicksift.operators.blocks import DEFAULT_BLOCK_ROWS, blocked_cosine_pairs
+from flicksift.operators.blocks import DEFAULT_BLOCK_ROWS, blocked_cosine_pairs, grouped_cosine_pairs
 
 INDEX_MIN_SIM = 0.6
 INDEX_TOP_K = 100
@@ -110,3 +111,43 @@ def similarity_lookup(index: DataFrame, default: float = 0.0) -> DataFrame:
     ).select(
         "item_id", "neighbor_id", "sim", F.coalesce("sim_back", F.lit(default)).alias("sim_back")
     )
+
+
+def approx_item_similarity(
+    vectors: DataFrame,
+    min_sim: float = INDEX_MIN_SIM,
+    *,
+    tables: int = 50,
+    bits: int = 8,
+    seed: int = 7,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Most pairs with cosine ``>= min_sim``, found without scoring all pairs.
+
+    Each of ``tables`` hash tables assigns an item the signs of its dot
+    products with ``bits`` random directions; only items sharing a bucket in
+    some table are compared, with the exact blocked kernel, so every returned
+    edge is a true edge with its exact similarity. Two items at angle ``t``
+    share a bucket of one table with probability ``(1 - t/pi) ** bits``; with
+    50 tables of 8 bits, pairs at cosine 0.6 are found with probability about
+    0.96 and pairs at 0.9 almost surely. Work per table is the sum of squared
+    bucket sizes instead of the square of the item count.
+    """
+    usable = _usable(vectors).select(F.col("item_id").alias("id"), F.col("features").alias("v"))
+    first = usable.select(F.size("v").alias("d")).first()
+    if first is None:
+        return vectors.sparkSession.createDataFrame([], "item_id bigint, neighbor_id bigint, sim double")
+    dim = int(first["d"])
+    planes = np.random.default_rng(seed).normal(size=(tables, bits, dim))
+    signatures = []
+    for t in range(tables):
+        sig = F.lit(0)
+        for b in range(bits):
+            direction = F.array(*[F.lit(float(x)) for x in planes[t, b]])
+            sig = sig + F.when(dot(F.col("v"), direction) > 0, F.lit(1 << b)).otherwise(F.lit(0))
+        signatures.append(F.struct(F.lit(t).alias("t"), sig.alias("sig")))
+    keyed = usable.select("id", "v", F.explode(F.array(*signatures)).alias("_k")).select(
+        "id", "v", F.col("_k.t").alias("t"), F.col("_k.sig").alias("sig")
+    )
+    found = grouped_cosine_pairs(keyed, ["t", "sig"], min_sim, block_rows=block_rows)
+    return found.groupBy("item_id", "neighbor_id").agg(F.max("sim").alias("sim"))

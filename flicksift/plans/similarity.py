@@ -46,3 +46,7 @@ def similarity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.top_k_neighbors(item_similarity(spark, data_dir))
+
+
+def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sim.approx_item_similarity(load_item_vectors(spark, data_dir))

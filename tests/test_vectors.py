@@ -95,3 +95,19 @@ def test_ordinal_within_hot_key(spark):
     ):
         merged = got.merge(want, on=["user_id", "ts", "seq"], suffixes=("", "_w"))
         assert len(merged) == n and (merged.idx == merged.idx_w).all()
+
+
+def test_approx_similarity_returns_only_true_edges_and_most_of_them(spark):
+    rng = np.random.default_rng(9)
+    centers = rng.normal(size=(6, 5))
+    vecs = (centers[rng.integers(0, 6, 300)] + 0.45 * rng.normal(size=(300, 5))).astype(np.float32)
+    items = _factors(spark, range(1, 301), vecs, "item_id")
+    vectors = sim.item_vectors(items)
+    exact = {(r["item_id"], r["neighbor_id"]): r["sim"] for r in sim.item_similarity(vectors).collect()}
+    approx = {(r["item_id"], r["neighbor_id"]): r["sim"] for r in sim.approx_item_similarity(vectors, block_rows=32).collect()}
+    assert set(approx) <= set(exact)
+    assert all((b, a) in approx for a, b in approx)
+    assert all(abs(approx[k] - exact[k]) <= 1e-9 * abs(exact[k]) for k in approx)
+    assert len(approx) >= 0.9 * len(exact)
+    strong = [k for k, v in exact.items() if v >= 0.9]
+    assert sum(k in approx for k in strong) >= 0.99 * len(strong)
