@@ -27,7 +27,6 @@ DEFAULT_BLOCK_ROWS = 2048
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-
 def block_count(n_rows: int, block_rows: int) -> int:
     return max(1, math.ceil(n_rows / max(1, block_rows)))
 
