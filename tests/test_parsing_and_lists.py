@@ -22,6 +22,7 @@ def _lines(spark, lines):
 
 
 def test_rating_line_rules(spark):
+    # Stream lines below, well-formed and malformed, are made up for the test.
     accepted = ["1 10 4.5", "1 10 4.5  ", "1 10 4.5\t", "1 10 4.5 \r", "1 10 9.0", "1 10 1e1", "+1 -10 -2"]
     arity = ["", "1 10", "1 10 4 5", "Q 1", "1  10 4", " 1 10 4", "1\t10\t4"]
     typed = ["a 10 4", "1.5 10 4", "1 10 NaN", "1 10 Infinity", "1 10 4,5", "1 10 undefined",
@@ -48,6 +49,7 @@ def test_rating_file_split_is_a_partition(spark):
 
 
 def test_list_import_export_roundtrip(spark):
+    # Store rows, including the broken entries and the session key, are made up for the test.
     store = spark.createDataFrame(
         [
             ("1", "30,4.075|20,2.3625|20,1.0E-4|"),
