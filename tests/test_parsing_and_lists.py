@@ -111,7 +111,8 @@ def test_exploration_list_is_uniform_and_repeatable(spark):
     a = sl.exploration_list(users, seed=7)
     counts = [r["count"] for r in a.groupBy("item_id").count().collect()]
     assert a.count() == 500 * 40
-    assert a.agg(F.min("item_id"), F.max("item_id")).first() == (0, 999) or a.agg(F.max("item_id")).first()[0] <= 999
+    lo, hi = a.agg(F.min("item_id"), F.max("item_id")).first()
+    assert 0 <= lo and hi <= 999
     expected = 500 * 40 / 1000
     chi2 = sum((c - expected) ** 2 / expected for c in counts) + (1000 - len(counts)) * expected
     assert chi2 < 1143  # chi-square critical value, 999 degrees of freedom, 0.001 level
