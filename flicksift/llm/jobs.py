@@ -14,6 +14,7 @@ from flicksift.llm.decontamination import benchmark_passages
 from flicksift.llm.embeddings import embedding_groups
 from flicksift.llm.mixing import mix_sources
 from flicksift.llm.quality import quality_scores, train_quality
+from flicksift.llm.repeats import without_repeats
 from flicksift.llm.sharding import assign_shards
 from flicksift.llm.simhash import simhash_groups
 from flicksift.llm.token_files import token_positions, write_token_files
@@ -82,3 +83,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     groups = simhash_groups(read(spark, data_dir, "documents"), 3, 3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one has."""
+    cut = without_repeats(read(spark, data_dir, "documents"), 50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
