@@ -23,7 +23,6 @@ grows with the input.
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 import numpy as np
@@ -33,14 +32,25 @@ from pyspark.sql import functions as F
 
 from flicksift.llm.storage import saved
 
-ROWS_PER_GROUP = 1_500_000
+ROWS_PER_GROUP = 500_000
+DOCS_AT_ONCE = 1000
 ODD_A, ODD_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def pair(first: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """Bucket numbers of strings from those of their two parts."""
-    mixed = (first ^ (first >> np.uint64(29))) * ODD_A + later
-    return (mixed ^ (mixed >> np.uint64(32))) * ODD_B
+def mix(numbers: np.ndarray) -> np.ndarray:
+    """Spread every bit of the numbers over all others."""
+    numbers = (numbers ^ (numbers >> np.uint64(31))) * ODD_A
+    numbers = (numbers ^ (numbers >> np.uint64(29))) * ODD_B
+    return numbers ^ (numbers >> np.uint64(32))
+
+
+BYTE_NUMBERS = mix(np.arange(1, 257, dtype=np.uint64))
+FACTORS = mix(np.arange(1001, 1065, dtype=np.uint64)) | np.uint64(1)
+
+
+def pair(first: np.ndarray, later: np.ndarray, level: int) -> np.ndarray:
+    """Bucket numbers of strings from those of their two parts; each level has its own factor."""
+    return first * FACTORS[level] + later
 
 
 class Suffixes:
@@ -50,21 +60,20 @@ class Suffixes:
         self.size, self.length = len(text), length
         self.q = max(1, length // 2 - 1)
         self.window = length - self.q + 1
-        data = np.frombuffer(text, dtype=np.uint8).astype(np.uint64)
-        self.by_length = {1: pair(data, data + np.uint64(1))}
+        self.by_length = {1: BYTE_NUMBERS[np.frombuffer(text, dtype=np.uint8)]}
         span = 1
         while 2 * span <= length:
             known = self.by_length[span]
-            self.by_length[2 * span] = pair(known[: -span or None], known[span:])
+            self.by_length[2 * span] = pair(known[:-span], known[span:], span.bit_length())
             span *= 2
         self.strings = self.buckets(length)
-        self.grams = self.buckets(self.q)
+        self.grams = mix(self.buckets(self.q))
         self.anchor_of = self._smallest_in_window()
         self.anchors = self.anchor_of[np.r_[True, self.anchor_of[1:] != self.anchor_of[:-1]]]
         self.first = np.maximum(self.anchors - self.window + 1, 0)
         self.last = np.minimum(self.anchors, self.size - length)
         where = ((self.last - self.first) * length + self.anchors - self.first).astype(np.uint64)
-        around = pair(pair(self.strings[self.first], self.strings[self.last]), where)
+        around = mix(mix(pair(self.strings[self.first], self.strings[self.last], 0)) + where)
         self.shared = self.grams[self.anchors].view(np.int64)
         self.around = (around >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
@@ -74,7 +83,7 @@ class Suffixes:
         for span in sorted(self.by_length, reverse=True):
             if length - done >= span:
                 part = self.by_length[span][done : done + count]
-                result = part if result is None else pair(result, part)
+                result = part if result is None else pair(result, part, 32 + span.bit_length())
                 done += span
         return result
 
@@ -110,13 +119,14 @@ PACKED = "part int, doc_ids binary, shared binary, around binary"
 def _anchors(length: int, groups: int):
     def run(batches):
         for batch in batches:
-            columns = [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                suffixes = Suffixes(text.as_py(), length)
-                pairs = np.unique(np.rec.fromarrays([suffixes.shared, suffixes.around]))
-                for column, values in zip(columns, (np.full(len(pairs), doc_id), pairs.f0, pairs.f1)):
-                    column.append(values)
-            if columns[0]:
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                docs = batch.slice(at, DOCS_AT_ONCE)
+                columns = [], [], []
+                for doc_id, text in zip(docs.column("doc_id").to_pylist(), docs.column("text")):
+                    suffixes = Suffixes(text.as_py(), length)
+                    found = np.full(len(suffixes.shared), doc_id), suffixes.shared, suffixes.around
+                    for column, values in zip(columns, found):
+                        column.append(values)
                 yield _grouped(groups, *columns)
 
     return run
@@ -151,49 +161,57 @@ def _sorted(packed: DataFrame) -> DataFrame:
 
 
 def _keys(shared, around) -> np.ndarray:
-    return np.rec.fromarrays([np.asarray(shared, np.int64), np.asarray(around, np.int32)])
+    """One number for a bucket and its surroundings."""
+    return mix(np.asarray(shared, np.int64).view(np.uint64)) + np.asarray(around, np.int32).astype(np.uint64)
 
 
 def _edge_strings(length: int, groups: int):
     def run(batches):
         for batch in batches:
-            columns = [], [], []
-            for row in batch.to_pylist():
-                suffixes = Suffixes(row["text"], length)
-                edges = np.isin(_keys(suffixes.shared, suffixes.around), _keys(row["shared"], row["around"]))
-                strings = np.isin(suffixes.anchor_of, suffixes.anchors[edges])
-                found = np.unique(suffixes.strings[strings]).view(np.int64)
-                for column, values in zip(columns, (np.full(len(found), row["doc_id"]), found, np.zeros(len(found), np.int32))):
-                    column.append(values)
-            if columns[0]:
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                docs = batch.slice(at, DOCS_AT_ONCE)
+                columns = [], [], []
+                for doc_id, text, keys in zip(docs.column("doc_id").to_pylist(), docs.column("text"), docs.column("edges")):
+                    suffixes = Suffixes(text.as_py(), length)
+                    edge = np.isin(_keys(suffixes.shared, suffixes.around), _marked_keys(keys))
+                    changes = np.r_[True, suffixes.anchor_of[1:] != suffixes.anchor_of[:-1]]
+                    found = mix(suffixes.strings[edge[np.cumsum(changes) - 1]]).view(np.int64)
+                    for column, values in zip(columns, (np.full(len(found), doc_id), found, np.zeros(len(found), np.int32))):
+                        column.append(values)
                 yield _grouped(groups, *columns)
 
     return run
 
 
+def _marked_keys(marks: pa.ListScalar) -> np.ndarray:
+    values = marks.values
+    if values is None or not len(values):
+        return np.zeros(0, dtype=np.uint64)
+    return _keys(values.field("shared").to_numpy(), values.field("around").to_numpy())
+
+
 def _cut(length: int):
     def run(batches):
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                text = row["text"] or b""
+            columns = (batch.column(c) for c in ("doc_id", "text", "whole", "strings"))
+            for doc_id, text, whole, strings in zip(*columns):
+                text = text.as_py() or b""
                 removed = np.zeros(len(text) + 1, dtype=np.int64)
-                if row["whole"] or row["strings"]:
+                if whole.is_valid or strings.is_valid:
                     suffixes = Suffixes(text, length)
-                    whole = row["whole"] or []
-                    known = np.isin(
-                        _keys(suffixes.shared, suffixes.around),
-                        _keys([w["shared"] for w in whole], [w["around"] for w in whole]),
-                    )
+                    known = np.isin(_keys(suffixes.shared, suffixes.around), _marked_keys(whole))
                     np.add.at(removed, suffixes.first[known], 1)
                     np.add.at(removed, suffixes.last[known] + length, -1)
-                    starts = np.flatnonzero(np.isin(suffixes.strings.view(np.int64), row["strings"] or []))
+                if strings.is_valid:
+                    repeated = strings.values.to_numpy().view(np.uint64)
+                    starts = np.flatnonzero(np.isin(mix(suffixes.strings), repeated))
                     np.add.at(removed, starts, 1)
                     np.add.at(removed, starts + length, -1)
                 gone = np.cumsum(removed[:-1]) > 0
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text
-                rows.append((row["doc_id"], len(text), int(gone.sum()), spans, kept))
+                rows.append((doc_id.as_py(), len(text), int(gone.sum()), spans, kept))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
@@ -220,9 +238,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     groups = max(1, math.ceil(total * 4 / length / ROWS_PER_GROUP))
     marks = saved(_sorted(long_enough.mapInArrow(_anchors(length, groups), PACKED)), "shared-anchors")
 
-    edges = marks.where("not repeats").groupBy("doc_id").agg(
-        F.collect_list("shared").alias("shared"), F.collect_list("around").alias("around")
-    )
+    edges = marks.where("not repeats").groupBy("doc_id").agg(F.collect_list(F.struct("shared", "around")).alias("edges"))
     edge_strings = long_enough.join(edges, "doc_id").mapInArrow(_edge_strings(length, groups), PACKED)
     repeated = saved(_sorted(edge_strings).where("repeats").select("doc_id", "shared"), "repeated-strings")
 

@@ -23,7 +23,7 @@ def plain_cut(docs: dict[int, bytes], length: int) -> dict[int, tuple[int, int,
     return result
 
 
-@pytest.mark.parametrize("length,rows_per_group", [(50, 1_500_000), (50, 200), (7, 500)])
+@pytest.mark.parametrize("length,rows_per_group", [(50, 500_000), (50, 200), (7, 500)])
 def test_matches_brute_force(spark, monkeypatch, length, rows_per_group):
     monkeypatch.setattr("flicksift.llm.repeats.ROWS_PER_GROUP", rows_per_group)
     rng = np.random.default_rng(length)
