@@ -14,6 +14,7 @@ attempt left behind is never read.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 
@@ -34,7 +35,9 @@ HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("compressed", "<u4"), ("content", "<u4"), ("checksum", "<u4")])
 FOOTER = "<IBI"
 FOOTER_BYTES = struct.calcsize(FOOTER)
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
+# Lower-case letters that need no normalising.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -56,6 +59,25 @@ class WordIds(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
+        self.letters = self._letters_as_given()
+        self.is_plain = re.compile(f"[{LETTERS}]+" if self.letters else "(?!)").fullmatch
+
+    def _letters_as_given(self) -> dict[int, str]:
+        """How the model spells each letter, if words of letters reach it whole; else nothing."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or normalizer.normalize_str(LETTERS) != LETTERS:
+            return {}
+        spelled = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in LETTERS}
+        whole = [piece for piece, _ in splitter.pre_tokenize_str(LETTERS)]
+        return spelled if whole == [LETTERS.translate(spelled)] else {}
+
+    def of_letters(self, word: str) -> bytes:
+        """A word of plain letters goes straight to the model, past the normalizer and splitter."""
+        if not word.isascii():
+            word = word.translate(self.letters)
+        ids = [token.id for token in self.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -66,6 +88,8 @@ class WordIds(dict):
         stem = word.rstrip(PUNCTUATION)
         if stem != word and stem.isalpha():
             ids = self[stem.lower() if stem.isascii() else stem] + self[word[len(stem) :]]
+        elif self.is_plain(word):
+            ids = self.of_letters(word)
         else:
             ids = self.encoded(word)
         self[word] = ids
