@@ -7,16 +7,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Trailing spaces, tabs and carriage returns that senders leave on a line.
-TRAILING_BLANKS = r"[ \t\r]+$"
+TRAILING_BLANKS = r"[ \t\r]+\z"
 
 # An integer id token: optional sign, ASCII digits.
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 
 # A finite decimal: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TOKEN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TOKEN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 # Unsigned ASCII digits, as in store keys and list entries.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def strip_trailing_blanks(col: Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 2048
+MAX_PAIR_TASKS = 20_000
 # Upper bound, in bytes of vector payload, for broadcasting one side.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -63,20 +64,23 @@ def pair_blocks(
     """
     l = left.withColumnRenamed("members", "l")
     r = right.withColumnRenamed("members", "r")
+    # Work grows with the pairs, not with their bytes: an explicit number of
+    # partitions keeps small inputs from being merged into one task.
+    tasks = min(MAX_PAIR_TASKS, n_left * (n_right + 1) // 2 if upper_triangle else n_left * n_right)
     if broadcast_right:
         # The small side goes to every task; the large side is not replicated.
         rb_seq = (
             F.sequence(F.col("lb"), F.lit(n_right - 1)) if upper_triangle
             else F.sequence(F.lit(0), F.lit(n_right - 1))
         )
-        return l.withColumn("rb", F.explode(rb_seq)).join(F.broadcast(r), "rb")
+        return l.withColumn("rb", F.explode(rb_seq)).repartition(tasks, "lb", "rb").join(F.broadcast(r), "rb")
     if upper_triangle:
         l = l.withColumn("rb", F.explode(F.sequence(F.col("lb"), F.lit(n_right - 1))))
         r = r.withColumn("lb", F.explode(F.sequence(F.lit(0), F.col("rb"))))
     else:
         l = l.withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))))
         r = r.withColumn("lb", F.explode(F.sequence(F.lit(0), F.lit(n_left - 1))))
-    return l.join(r, ["lb", "rb"])
+    return l.repartition(tasks, "lb", "rb").join(r.repartition(tasks, "lb", "rb"), ["lb", "rb"])
 
 
 def _unpack(col: pa.ListArray):

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flicksift.session import materialize
+
 # A key with at most this many rows is numbered by one task with a plain
 # window; a larger key is split across tasks (see ranged_ordinal_within_key).
 MAX_ROWS_PER_TASK = 2_000_000
@@ -44,9 +46,15 @@ def ordinal_within_key(
 def ranged_ordinal_within_key(
     df: DataFrame, key: str, order: list[str], name: str = "idx"
 ) -> DataFrame:
-    """The range-split form of :func:`ordinal_within_key`, for very large keys."""
-    ranged = df.repartitionByRange(F.col(key), *[F.col(c) for c in order]).withColumn(
-        "_slice", F.spark_partition_id()
+    """The range-split form of :func:`ordinal_within_key`, for very large keys.
+
+    The slices are stored once: counts and rows must come from the same split,
+    and a range exchange that runs twice may draw its boundaries differently.
+    """
+    ranged = materialize(
+        df.repartitionByRange(F.col(key), *[F.col(c) for c in order]).withColumn(
+            "_slice", F.spark_partition_id()
+        )
     )
     local_w = Window.partitionBy("_slice", key).orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
@@ -60,3 +68,21 @@ def ranged_ordinal_within_key(
     return local.join(offsets, [key, "_slice"]).select(
         *df.columns, (F.col("_local") + F.col("_offset")).cast("bigint").alias(name)
     )
+
+
+def dense_index(ids: DataFrame, name: str = "idx") -> DataFrame:
+    """The distinct values of a one-column table, numbered from 0 without gaps.
+
+    Every partition numbers its own values; only one row for each partition
+    passes through the window that adds the offsets.
+    """
+    (key,) = ids.columns
+    cut = materialize(ids.where(F.col(key).isNotNull()).distinct().withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cut.groupBy("_part").agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(key))
+    return cut.withColumn("_local", local).join(F.broadcast(offsets), "_part").select(
+        key, (F.col("_offset") + F.col("_local") - 1).alias(name)
+    )

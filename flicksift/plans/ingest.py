@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flicksift.session import new_run_dir
 from flicksift.sources import catalog, list_store, ratings
 from flicksift.sources.tables import read_table
 
 
 def ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.ratings_ingest(read_table(spark, data_dir, "ratings"))
+    """Write the typed ratings and the quarantine of unusable rows; returns the ratings as stored."""
+    root = new_run_dir(spark, "ratings")
+    raw = read_table(spark, data_dir, "ratings")
+    ratings.rating_row_rejects(raw).write.parquet(f"{root}/quarantine")
+    ratings.ratings_ingest(raw).write.parquet(f"{root}/ratings")
+    return spark.read.parquet(f"{root}/ratings")
 
 
 def rating_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

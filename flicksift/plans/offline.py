@@ -28,8 +28,8 @@ def train_and_save(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Train on the usable rating rows and save the model; returns
     ``(training rows, user factors, item factors, model dir)`` as stored."""
     train = _training(spark, data_dir)
-    model = als.als_train(train, seed=seed)
-    path = model_store.save_model(model, out_dir or new_run_dir(spark, "als-model"))
+    trained = als.als_train(train, seed=seed)
+    path = model_store.save_factors(*trained, out_dir or new_run_dir(spark, "als-model"))
     users, items = model_store.load_factors(spark, path)
     return train, users, items, path
 
@@ -45,13 +45,11 @@ def offline_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train, users, items, _ = train_and_save(spark, data_dir)
     u = users.select("user_id", as_double_vector(F.col("features")).alias("_u"))
     i = items.select("item_id", as_double_vector(F.col("features")).alias("_i"))
-    rows = train.join(u, "user_id", "left").join(F.broadcast(i), "item_id", "left")
+    rows = train.join(u, "user_id", "left").join(i, "item_id", "left")
     err = F.col("rating") - dot(F.col("_u"), F.col("_i"))
-    return rows.agg(
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("item_id").alias("n_items"),
-        F.avg(err * err).alias("mse"),
+    # The model has one vector for each distinct training user and item.
+    return rows.agg(F.count("*").alias("n_ratings"), F.avg(err * err).alias("mse")).select(
+        "n_ratings", F.lit(users.count()).alias("n_users"), F.lit(items.count()).alias("n_items"), "mse"
     )
 
 
@@ -155,12 +153,9 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = nearline_stream.NearlineSinks(f"{root}/stream")
     lines = read_line_stream(spark, data_dir, file_glob="rating_events.parquet")
     run_to_end(nearline_stream.start_nearline_stream(lines, index, sinks))
-    try:
-        nearline_rows = list_store.list_export(
-            nearline_stream.current_lists(spark, sinks).withColumn("tier", F.lit("nearline"))
-        ).select("key", "value")
-    except Exception:  # the stream produced no list
-        nearline_rows = spark.createDataFrame([], "key string, value string")
+    nearline_rows = list_store.list_export(
+        nearline_stream.current_lists(spark, sinks).withColumn("tier", F.lit("nearline"))
+    ).select("key", "value")
     store = list_store.upsert(read_table(spark, data_dir, "list_store"), offline_rows.unionByName(nearline_rows))
     store.write.mode("errorifexists").parquet(f"{root}/list_store")
     stored = spark.read.parquet(f"{root}/list_store")

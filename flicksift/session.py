@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings the operators rely on. AQE re-plans joins from runtime
@@ -63,6 +64,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job wrote under ``path``, or no rows if it never wrote there.
+
+    Only a missing folder counts as empty; damaged files fail the reader.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def ship_code() -> None:
     """Pickle the library's own functions by value into each task.
 

@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NEARLINE_KEY = r"^[0-9]+$"
-OFFLINE_KEY = r"^[0-9]+_offline$"
+NEARLINE_KEY = r"^[0-9]+\z"
+OFFLINE_KEY = r"^[0-9]+_offline\z"
 OFFLINE_SUFFIX = "_offline"
-NEARLINE_ENTRY = r"^[0-9]+,[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
-OFFLINE_ENTRY = r"^[0-9]+$"
+NEARLINE_ENTRY = r"^[0-9]+,[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+OFFLINE_ENTRY = r"^[0-9]+\z"
 
 
 def _list_rows(store: DataFrame) -> DataFrame:

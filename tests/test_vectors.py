@@ -6,10 +6,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from flicksift.operators import factors as fx
 from flicksift.operators import similarity as sim
-from flicksift.operators.sequence import ordinal_within_key, ranged_ordinal_within_key
+from flicksift.operators.sequence import dense_index, ordinal_within_key, ranged_ordinal_within_key
 
 
 def _factors(spark, ids, vecs, id_col):
@@ -97,6 +98,26 @@ def test_ordinal_within_hot_key(spark):
         assert len(merged) == n and (merged.idx == merged.idx_w).all()
 
 
+def test_split_ordinal_keeps_every_row_and_column(spark):
+    n = 200_000
+    events = spark.range(n).select(
+        F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 1000).alias("user_id"),
+        (n - F.col("id")).alias("seq"), (F.col("id") % 97).alias("item_id"), (F.col("id") / 3).alias("rating"),
+    )
+    got = ranged_ordinal_within_key(events, "user_id", ["seq"]).toPandas()
+    want = events.toPandas().sort_values(["user_id", "seq"])
+    want["idx"] = want.groupby("user_id").cumcount() + 1
+    got = got.sort_values(["user_id", "seq"])
+    assert len(got) == n
+    assert (got.to_numpy() == want.to_numpy()).all()
+
+
+def test_dense_index_numbers_distinct_ids(spark):
+    ids = spark.createDataFrame([(2**40 + k % 500,) for k in range(3000)] + [(None,)], "id bigint").repartition(7)
+    rows = dense_index(ids).collect()
+    assert sorted(r.idx for r in rows) == list(range(500)) and len({r.id for r in rows}) == 500
+
+
 def test_approx_similarity_returns_only_true_edges_and_most_of_them(spark):
     rng = np.random.default_rng(9)
     centers = rng.normal(size=(6, 5))
