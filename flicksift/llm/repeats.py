@@ -152,17 +152,17 @@ def _sort_group(table: pa.Table) -> pa.Table:
     classes = np.bincount(bucket_of[new_class])[bucket_of]
     told = repeats | (classes > 1)
     return pa.table({
-        "doc_id": doc_id[told], "shared": shared[told], "around": around[told], "repeats": repeats[told],
+        "doc_id": doc_id[told], "mark": _marks(shared[told], around[told]), "repeats": repeats[told],
     })
 
 
 def _sorted(packed: DataFrame) -> DataFrame:
-    return packed.groupBy("part").applyInArrow(_sort_group, "doc_id bigint, shared bigint, around int, repeats boolean")
+    return packed.groupBy("part").applyInArrow(_sort_group, "doc_id bigint, mark bigint, repeats boolean")
 
 
-def _keys(shared, around) -> np.ndarray:
-    """One number for a bucket and its surroundings."""
-    return mix(np.asarray(shared, np.int64).view(np.uint64)) + np.asarray(around, np.int32).astype(np.uint64)
+def _marks(shared: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """One number for a bucket and its surroundings, to find them again in their document."""
+    return (mix(shared.view(np.uint64)) + around.astype(np.uint64)).view(np.int64)
 
 
 def _edge_strings(length: int, groups: int):
@@ -171,9 +171,9 @@ def _edge_strings(length: int, groups: int):
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 docs = batch.slice(at, DOCS_AT_ONCE)
                 columns = [], [], []
-                for doc_id, text, keys in zip(docs.column("doc_id").to_pylist(), docs.column("text"), docs.column("edges")):
+                for doc_id, text, marks in zip(docs.column("doc_id").to_pylist(), docs.column("text"), docs.column("edges")):
                     suffixes = Suffixes(text.as_py(), length)
-                    edge = np.isin(_keys(suffixes.shared, suffixes.around), _marked_keys(keys))
+                    edge = np.isin(_marks(suffixes.shared, suffixes.around), _numbers(marks))
                     changes = np.r_[True, suffixes.anchor_of[1:] != suffixes.anchor_of[:-1]]
                     found = mix(suffixes.strings[edge[np.cumsum(changes) - 1]]).view(np.int64)
                     for column, values in zip(columns, (np.full(len(found), doc_id), found, np.zeros(len(found), np.int32))):
@@ -183,11 +183,8 @@ def _edge_strings(length: int, groups: int):
     return run
 
 
-def _marked_keys(marks: pa.ListScalar) -> np.ndarray:
-    values = marks.values
-    if values is None or not len(values):
-        return np.zeros(0, dtype=np.uint64)
-    return _keys(values.field("shared").to_numpy(), values.field("around").to_numpy())
+def _numbers(marks: pa.ListScalar) -> np.ndarray:
+    return marks.values.to_numpy() if marks.is_valid else np.zeros(0, dtype=np.int64)
 
 
 def _cut(length: int):
@@ -200,12 +197,11 @@ def _cut(length: int):
                 removed = np.zeros(len(text) + 1, dtype=np.int64)
                 if whole.is_valid or strings.is_valid:
                     suffixes = Suffixes(text, length)
-                    known = np.isin(_keys(suffixes.shared, suffixes.around), _marked_keys(whole))
+                    known = np.isin(_marks(suffixes.shared, suffixes.around), _numbers(whole))
                     np.add.at(removed, suffixes.first[known], 1)
                     np.add.at(removed, suffixes.last[known] + length, -1)
-                if strings.is_valid:
-                    repeated = strings.values.to_numpy().view(np.uint64)
-                    starts = np.flatnonzero(np.isin(mix(suffixes.strings), repeated))
+                    found = mix(suffixes.strings).view(np.int64)
+                    starts = np.flatnonzero(np.isin(_marks(found, np.zeros(len(found), np.int32)), _numbers(strings)))
                     np.add.at(removed, starts, 1)
                     np.add.at(removed, starts + length, -1)
                 gone = np.cumsum(removed[:-1]) > 0
@@ -238,12 +234,12 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     groups = max(1, math.ceil(total * 4 / length / ROWS_PER_GROUP))
     marks = saved(_sorted(long_enough.mapInArrow(_anchors(length, groups), PACKED)), "shared-anchors")
 
-    edges = marks.where("not repeats").groupBy("doc_id").agg(F.collect_list(F.struct("shared", "around")).alias("edges"))
+    edges = marks.where("not repeats").groupBy("doc_id").agg(F.collect_list("mark").alias("edges"))
     edge_strings = long_enough.join(edges, "doc_id").mapInArrow(_edge_strings(length, groups), PACKED)
-    repeated = saved(_sorted(edge_strings).where("repeats").select("doc_id", "shared"), "repeated-strings")
+    repeated = saved(_sorted(edge_strings).where("repeats").select("doc_id", "mark"), "repeated-strings")
 
-    whole = marks.where("repeats").groupBy("doc_id").agg(F.collect_list(F.struct("shared", "around")).alias("whole"))
-    strings = repeated.groupBy("doc_id").agg(F.collect_list("shared").alias("strings"))
+    whole = marks.where("repeats").groupBy("doc_id").agg(F.collect_list("mark").alias("whole"))
+    strings = repeated.groupBy("doc_id").agg(F.collect_list("mark").alias("strings"))
     return texts.join(whole, "doc_id", "left").join(strings, "doc_id", "left").mapInArrow(
         _cut(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
