@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flicksift.session import new_run_dir
 from flicksift.sources import catalog, list_store, ratings
-from flicksift.sources.tables import read_table
+from flicksift.sources.rating_lines import valid_rating_events
+from flicksift.sources.tables import RATINGS, read_table
 
 
 def ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,13 @@ def list_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_store_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_store.list_store_rejects(read_table(spark, data_dir, "list_store"))
+
+
+def training_set_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the next rating file, with the stream's ratings folded in, and return it as stored."""
+    refreshed = ratings.current_ratings(
+        read_table(spark, data_dir, "ratings"), valid_rating_events(read_table(spark, data_dir, "rating_events"))
+    )
+    path = f"{new_run_dir(spark, 'training-set')}/ratings.parquet"
+    refreshed.write.parquet(path)
+    return spark.read.schema(RATINGS).parquet(path)
