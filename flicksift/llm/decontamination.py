@@ -1,11 +1,10 @@
 """Finding passages of benchmark items in training documents, edited copies included.
 
-Seeds are the rare word n-grams of each test item. A first pass over the corpus
-counts in how many documents each of the items' n-grams occurs. A second pass
-looks the rarest ones up in every document and aligns the item with the words
-around each hit by the Smith-Waterman recurrence. Items travel to the tasks in
-blocks of bounded size and only counts and findings come back, so no text is
-shuffled.
+Seeds are the rare word n-grams of each test item. One pass over the corpus notes
+which of the items' n-grams each document holds. Counting those notes tells which
+n-grams are rare, and only documents with a rare one are looked at again: the
+item is aligned with the words around each hit by the Smith-Waterman recurrence.
+Items travel to the tasks in blocks of bounded size and no text is shuffled.
 
 Of every few neighbouring n-grams of an item the rarest is a seed. The spacing
 is chosen so that a copy with up to one word in ten changed still holds one.
@@ -15,23 +14,40 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from flicksift.llm.storage import saved
 
 SEED_WORDS = 5
 MISMATCH, GAP = -1, -2
 BLOCK_BYTES = 8 * 1024 * 1024
 WORD = re.compile(r"\w+")
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+SLOT_BITS = 22
 
 
 def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
+def gram_slots(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of ``SLOT_BITS`` bits for each run of ``n`` words."""
+    numbers = words.astype(np.uint64)
+    count = len(words) - n + 1
+    total = numbers[:count].copy()
+    for k in range(1, n):
+        total *= MULTIPLIER
+        total += numbers[k : count + k]
+    return (total * MULTIPLIER) >> np.uint64(64 - SLOT_BITS)
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """Best local alignment: words matched, and where it starts and ends in the passage."""
     score = np.zeros((len(item) + 1, len(passage) + 1), dtype=np.int32)
@@ -66,10 +82,20 @@ class TestItems:
             if words:
                 numbered = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
                 self.items.append((item_id, np.array(numbered, dtype=np.int64)))
-        self.places: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
+        places = defaultdict(list)
         for k, (_, words) in enumerate(self.items):
             for at, gram in self.grams(words.tolist()):
-                self.places[gram].append((k, at))
+                places[gram].append((k, at))
+        self.look_for(places)
+
+    def look_for(self, places: dict[tuple, list[tuple[int, int]]]) -> None:
+        """Set the n-grams to find in texts, with the items and places they stand at."""
+        self.places = dict(places)
+        self.lengths = sorted({len(gram) for gram in places})
+        self.taken = np.zeros(1 << SLOT_BITS, dtype=bool)
+        for n in self.lengths:
+            grams = np.array([gram for gram in places if len(gram) == n], dtype=np.int64)
+            self.taken[[gram_slots(gram, n)[0] for gram in grams]] = True
 
     def grams(self, words: list[int]):
         """Each n-gram and its place; a shorter item is one n-gram of its own length."""
@@ -86,23 +112,19 @@ class TestItems:
             for at in range(len(grams) - run + 1):
                 place, gram = min(grams[at : at + run], key=lambda g: (documents.get(g[1], 0), g[0]))
                 seeds.add((k, place, gram))
-        self.places = defaultdict(list)
+        places = defaultdict(list)
         for k, place, gram in seeds:
-            self.places[gram].append((k, place))
+            places[gram].append((k, place))
+        self.look_for(places)
 
     def hits(self, text: str | None) -> tuple[np.ndarray, list[tuple[int, tuple]]]:
         """The text's word numbers, 0 for words of no item, and where known n-grams begin."""
-        get = self.numbers.get
-        words = np.array([get(w, 0) for w in words_of(text)], dtype=np.int64)
+        words = np.array(list(map(self.numbers.get, words_of(text), repeat(0))), dtype=np.int64)
         found = []
-        known = words > 0
-        for n in {len(gram) for gram in self.places}:
+        for n in self.lengths:
             if len(words) < n:
                 continue
-            whole = np.ones(len(words) - n + 1, dtype=bool)
-            for k in range(n):
-                whole &= known[k : len(words) - n + 1 + k]
-            for at in np.flatnonzero(whole).tolist():
+            for at in np.flatnonzero(self.taken[gram_slots(words, n)]).tolist():
                 gram = tuple(words[at : at + n].tolist())
                 if gram in self.places:
                     found.append((at, gram))
@@ -135,29 +157,37 @@ class TestItems:
         return list(dict.fromkeys(found))
 
 
-def _item_blocks(docs: DataFrame, benchmark: DataFrame, seed_words: int):
-    """The items, seeds chosen, in blocks small enough to send to every task."""
+def _item_blocks(benchmark: DataFrame, seed_words: int):
+    """The items in blocks small enough to send to every task."""
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES)
     for k in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).distinct()
-        block = TestItems([tuple(r) for r in part.collect()], seed_words)
+        yield TestItems([tuple(r) for r in part.collect()], seed_words)
 
-        def count(batches, block=block):
-            seen = Counter()
-            for batch in batches:
-                for text in batch.column("text"):
-                    seen.update({gram for _, gram in block.hits(text.as_py())[1]})
+
+def _with_grams(docs: DataFrame, block: TestItems) -> DataFrame:
+    """``document``, a row of ``docs``, and ``grams``, the different n-grams of the items in its text."""
+
+    def note(batches):
+        for batch in batches:
+            documents = batch.column("document")
+            grams = [list({gram for _, gram in block.hits(t.as_py())[1]}) for t in documents.field("text")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([list(g) for g in seen], pa.list_(pa.int64())), pa.array(seen.values(), pa.int64())],
-                names=["gram", "documents"],
+                [documents, pa.array(grams, pa.list_(pa.list_(pa.int64())))], names=["document", "grams"]
             )
 
-        counts = docs.select("text").mapInArrow(count, "gram array<bigint>, documents bigint")
-        totals = counts.groupBy("gram").agg(F.sum("documents")).collect()
-        block.keep_rare({tuple(gram): n for gram, n in totals})
-        yield block
+    schema = T.StructType([
+        T.StructField("document", docs.schema), T.StructField("grams", T.ArrayType(T.ArrayType(T.LongType())))
+    ])
+    return docs.select(F.struct(*docs.columns).alias("document")).mapInArrow(note, schema)
+
+
+def _keep_rare(block: TestItems, noted: DataFrame) -> None:
+    """Choose the block's seeds by the number of documents that hold each n-gram."""
+    totals = noted.select(F.explode("grams").alias("gram")).groupBy("gram").count().collect()
+    block.keep_rare({tuple(gram): n for gram, n in totals})
 
 
 def benchmark_passages(
@@ -173,7 +203,9 @@ def benchmark_passages(
     schema = "doc_id bigint, item_id bigint, similarity double, first_word bigint, end_word bigint"
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in _item_blocks(docs, benchmark, seed_words):
+    for block in _item_blocks(benchmark, seed_words):
+        noted = saved(_with_grams(texts, block).where(F.size("grams") > 0), "documents-with-seeds")
+        _keep_rare(block, noted)
 
         def find(batches, block=block):
             for batch in batches:
@@ -190,7 +222,7 @@ def benchmark_passages(
                     names=["doc_id", "item_id", "similarity", "first_word", "end_word"],
                 )
 
-        found = found.unionByName(texts.mapInArrow(find, schema))
+        found = found.unionByName(noted.select("document.*").mapInArrow(find, schema))
     return found
 
 
@@ -198,13 +230,20 @@ def without_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, least: float = 0.8, seed_words: int = SEED_WORDS
 ) -> DataFrame:
     """The rows of ``docs``, all columns, that hold no copy of a benchmark item."""
-    for block in _item_blocks(docs, benchmark, seed_words):
+    columns = docs.columns
+    for block in _item_blocks(benchmark, seed_words):
+        noted = saved(_with_grams(docs, block), "documents-with-seeds")
+        _keep_rare(block, noted)
 
         def clean(batches, block=block):
             for batch in batches:
                 known = {}
-                keep = [not block.passages(t.as_py(), least, known) for t in batch.column("text")]
-                yield batch.filter(pa.array(keep, pa.bool_()))
+                documents = batch.column("document")
+                keep = [
+                    not grams or not block.passages(text.as_py(), least, known)
+                    for text, grams in zip(documents.field("text"), batch.column("grams").to_pylist())
+                ]
+                yield pa.RecordBatch.from_arrays(documents.filter(pa.array(keep, pa.bool_())).flatten(), names=columns)
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = noted.mapInArrow(clean, docs.schema)
     return docs
