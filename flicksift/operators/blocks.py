@@ -157,7 +157,15 @@ def _topk_kernel(k: int):
     return run
 
 
-def _cosine_kernel(min_sim: float):
+def _best_per_item(items: np.ndarray, others: np.ndarray, sims: np.ndarray, best: int) -> np.ndarray:
+    """Positions of each item's ``best`` pairs by (sim desc, other id asc)."""
+    order = np.lexsort((others, -sims, items))
+    ordered = items[order]
+    rank = np.arange(len(order)) - np.searchsorted(ordered, ordered, side="left")
+    return order[rank < best]
+
+
+def _cosine_kernel(min_sim: float, best: int | None = None):
     def run(batches):
         for batch in batches:
             lbs = batch.column("lb").to_numpy()
@@ -182,10 +190,12 @@ def _cosine_kernel(min_sim: float):
                 out_b += [bid[j], aid[i]]
                 out_s += [s, s]
             if out_a:
+                a, b, s = np.concatenate(out_a), np.concatenate(out_b), np.concatenate(out_s)
+                if best is not None:
+                    kept = _best_per_item(a, b, s, best)
+                    a, b, s = a[kept], b[kept], s[kept]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(out_a), pa.int64()),
-                     pa.array(np.concatenate(out_b), pa.int64()),
-                     pa.array(np.concatenate(out_s), pa.float64())],
+                    [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(s, pa.float64())],
                     names=["item_id", "neighbor_id", "sim"],
                 )
     return run
@@ -232,11 +242,15 @@ def blocked_cosine_pairs(
     *,
     dim: int,
     rows: int,
+    best: int | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Ordered pairs of distinct ids with cosine ``>= min_sim``, both directions.
 
+    With ``best``, a task returns only each item's best pairs among those it
+    compared; the caller makes the final cut over all tasks.
+
     ``vectors`` has ``id bigint, v array<double>`` with unique ids and no
     all-zero vector. Output: ``item_id, neighbor_id, sim``.
     """
@@ -248,7 +262,7 @@ def blocked_cosine_pairs(
         broadcast_right=_payload_bytes(rows, dim) <= broadcast_bytes,
     )
     schema = "item_id bigint, neighbor_id bigint, sim double"
-    return pairs.select("lb", "rb", "l", "r").mapInArrow(_cosine_kernel(min_sim), schema)
+    return pairs.select("lb", "rb", "l", "r").mapInArrow(_cosine_kernel(min_sim, best), schema)
 
 
 def grouped_cosine_pairs(

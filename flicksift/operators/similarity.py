@@ -9,11 +9,13 @@ neighbour id; after that cut, ``a`` may list ``b`` while ``b`` does not list ``a
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flicksift.functions.vectors import as_double_vector, dot, l2_norm
 from flicksift.operators.blocks import DEFAULT_BLOCK_ROWS, blocked_cosine_pairs, grouped_cosine_pairs
+from flicksift.session import materialize
 
 INDEX_MIN_SIM = 0.6
 INDEX_TOP_K = 100
@@ -52,20 +54,22 @@ def item_similarity(
     vectors: DataFrame,
     min_sim: float = INDEX_MIN_SIM,
     *,
+    best: int | None = None,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """All ordered pairs ``item_id, neighbor_id, sim`` with cosine ``>= min_sim``.
 
     Computed as a blocked matrix product (see :mod:`flicksift.operators.blocks`):
     no pair below the threshold is ever a row, and both directions of a pair
-    carry the identical value.
+    carry the identical value. ``best`` leaves out pairs that can't be among an
+    item's ``best`` ones, see :func:`neighbor_index`.
     """
     usable = _usable(vectors).select(F.col("item_id").alias("id"), F.col("features").alias("v"))
     stats = usable.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("dim")).first()
     if not stats["n"]:
         return vectors.sparkSession.createDataFrame([], "item_id bigint, neighbor_id bigint, sim double")
     return blocked_cosine_pairs(
-        usable, min_sim, dim=int(stats["dim"]), rows=int(stats["n"]), block_rows=block_rows
+        usable, min_sim, dim=int(stats["dim"]), rows=int(stats["n"]), best=best, block_rows=block_rows
     )
 
 
@@ -83,6 +87,13 @@ def top_k_neighbors(edges: DataFrame, k: int = INDEX_TOP_K) -> DataFrame:
     )
 
 
+def neighbor_index(
+    vectors: DataFrame, k: int = INDEX_TOP_K, min_sim: float = INDEX_MIN_SIM, *, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """The index straight from vectors: what is cut from it is never shuffled or written."""
+    return top_k_neighbors(item_similarity(vectors, min_sim, best=k, block_rows=block_rows), k)
+
+
 def neighbor_lists(edges: DataFrame) -> DataFrame:
     """Each item's full neighbour list, best first, as ``array<struct<neighbor_id, sim>>``."""
     entry = F.struct(F.negative("sim").alias("_key"), F.col("neighbor_id"), F.col("sim"))
@@ -113,6 +124,25 @@ def similarity_lookup(index: DataFrame, default: float = 0.0) -> DataFrame:
     )
 
 
+def _bucket_rows(planes: np.ndarray):
+    """Each vector once per hash table ``t``, with the bucket ``sig`` its signs give there."""
+    weights = 1 << np.arange(planes.shape[1])
+
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            vectors = np.array(batch.column("v").to_pylist())
+            for t, directions in enumerate(planes):
+                bucket = (vectors @ directions.T > 0) @ weights
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), batch.column("v"), pa.array([t] * len(bucket), pa.int32()), pa.array(bucket, pa.int32())],
+                    names=["id", "v", "t", "sig"],
+                )
+
+    return run
+
+
 def approx_item_similarity(
     vectors: DataFrame,
     min_sim: float = INDEX_MIN_SIM,
@@ -139,15 +169,7 @@ def approx_item_similarity(
         return vectors.sparkSession.createDataFrame([], "item_id bigint, neighbor_id bigint, sim double")
     dim = int(first["d"])
     planes = np.random.default_rng(seed).normal(size=(tables, bits, dim))
-    signatures = []
-    for t in range(tables):
-        sig = F.lit(0)
-        for b in range(bits):
-            direction = F.array(*[F.lit(float(x)) for x in planes[t, b]])
-            sig = sig + F.when(dot(F.col("v"), direction) > 0, F.lit(1 << b)).otherwise(F.lit(0))
-        signatures.append(F.struct(F.lit(t).alias("t"), sig.alias("sig")))
-    keyed = usable.select("id", "v", F.explode(F.array(*signatures)).alias("_k")).select(
-        "id", "v", F.col("_k.t").alias("t"), F.col("_k.sig").alias("sig")
-    )
+    # Written once: bucket sizes and both sides of the comparison read it.
+    keyed = materialize(usable.mapInArrow(_bucket_rows(planes), "id bigint, v array<double>, t int, sig int"))
     found = grouped_cosine_pairs(keyed, ["t", "sig"], min_sim, block_rows=block_rows)
     return found.groupBy("item_id", "neighbor_id").agg(F.max("sim").alias("sim"))

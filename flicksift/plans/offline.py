@@ -116,9 +116,12 @@ def build_index(
     return {"text": text, "lists": lists, "index": index}
 
 
-def similarity_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the neighbour index from saved item factors and return it as stored."""
-    paths = build_index(spark, read_table(spark, data_dir, "item_factors"), new_run_dir(spark, "index"))
+def similarity_index_job(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Build the neighbour index from saved item factors and return it as stored.
+
+    The nearline jobs load it when they get the same ``index_dir``.
+    """
+    paths = build_index(spark, read_table(spark, data_dir, "item_factors"), index_dir or new_run_dir(spark, "index"))
     return spark.read.parquet(paths["index"]).select("item_id", "rank", "neighbor_id", "sim")
 
 

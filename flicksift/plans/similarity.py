@@ -11,21 +11,19 @@ from flicksift.operators import similarity as sim
 from flicksift.session import materialize
 from flicksift.sources.tables import read_table
 
+INDEX_SCHEMA = "item_id bigint, rank int, neighbor_id bigint, sim double"
+
 
 def load_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.item_vectors(read_table(spark, data_dir, "item_factors"))
 
 
-def similarity_edges(spark: SparkSession, data_dir: str, min_sim: float = sim.INDEX_MIN_SIM) -> DataFrame:
-    """Materialized edge set of the saved item factors (cosine >= ``min_sim``)."""
-    return materialize(sim.item_similarity(load_item_vectors(spark, data_dir), min_sim))
-
-
-def neighbor_index(
-    spark: SparkSession, data_dir: str, k: int = sim.INDEX_TOP_K, min_sim: float = sim.INDEX_MIN_SIM
-) -> DataFrame:
-    """Materialized top-``k`` index ``item_id, rank, neighbor_id, sim``."""
-    return materialize(sim.top_k_neighbors(similarity_edges(spark, data_dir, min_sim), k))
+def neighbor_index(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """The index ``item_id, rank, neighbor_id, sim`` that ``similarity_index_job`` stored
+    in ``index_dir``; without one, built from the saved item factors."""
+    if index_dir is not None:
+        return spark.read.schema(INDEX_SCHEMA).parquet(f"{index_dir}/index")
+    return materialize(sim.neighbor_index(load_item_vectors(spark, data_dir)))
 
 
 def item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from flicksift.operators import factors as fx
 from flicksift.operators import similarity as sim
 from flicksift.operators.sequence import dense_index, ordinal_within_key, ranged_ordinal_within_key
+from flicksift.plans import nearline, offline
+from flicksift.plans.similarity import INDEX_SCHEMA
 
 
 def _factors(spark, ids, vecs, id_col):
@@ -51,6 +53,26 @@ def test_top_k_ties_keep_lower_id(spark):
     assert all(r["sim_back"] == 0.0 for r in lookup)
 
 
+def test_index_from_vectors_equals_cut_edges(spark):
+    vecs = np.random.default_rng(5).normal(size=(150, 3)).astype(np.float32)
+    vecs[40] = vecs[41] = vecs[90]  # exact ties
+    vectors = sim.item_vectors(_factors(spark, range(150), vecs, "item_id"))
+    direct = sim.neighbor_index(vectors, 4, block_rows=16).collect()
+    cut = sim.top_k_neighbors(sim.item_similarity(vectors, block_rows=16), 4).collect()
+    assert len(direct) > 400
+    assert sorted(direct) == sorted(cut)
+
+
+def test_nearline_job_loads_the_stored_index(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.001")
+    offline.similarity_index_job(spark, data, str(tmp_path / "stored"))
+    built = nearline.nearline_recommend(spark, data).collect()
+    loaded = nearline.nearline_recommend(spark, data, str(tmp_path / "stored")).collect()
+    assert built and sorted(loaded) == sorted(built)
+    spark.createDataFrame([], INDEX_SCHEMA).write.parquet(str(tmp_path / "empty" / "index"))
+    assert nearline.nearline_recommend(spark, data, str(tmp_path / "empty")).isEmpty()
+
+
 @pytest.mark.parametrize("exclude", [False, True])
 def test_blocked_top_n_equals_brute_force(spark, exclude):
     rng = np.random.default_rng(11)
