@@ -90,36 +90,32 @@ def fit_discriminant(counts: np.ndarray, sums: np.ndarray, products: np.ndarray,
     return Discriminant(priors, np.array(means), np.array(factors), np.array(log_dets))
 
 
-def _moments(batches):
-    cells = {}
+def _statistics_by_id(batches):
     for x, batch in _statistics(batches):
-        label = batch.column("label").to_numpy()
-        for c in (0, 1):
-            of_class = np.hstack([np.ones((int((label == c).sum()), 1)), x[label == c]])
-            cells[c] = cells.get(c, 0) + of_class.T @ of_class
-    for c, matrix in cells.items():
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(matrix.size, c)), pa.array(np.arange(matrix.size)), pa.array(matrix.ravel())],
-            names=["label", "cell", "value"],
-        )
+        statistics = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), FEATURES).cast(pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), statistics], names=["doc_id", "statistics"])
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> Discriminant:
     """Fit on the documents that ``labels`` (``doc_id, quality`` 0 or 1) covers.
 
     Other labels and rows without a text's doc_id are ignored. Both classes are needed.
+    Texts become statistics where they are read, so the join with the labels moves no text.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("bigint").alias("label"))
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(known, "doc_id")
-    cells = (
-        texts.select("text", "label").mapInArrow(_moments, "label bigint, cell bigint, value double")
-        .groupBy("label", "cell").agg(F.sum("value").alias("value")).collect()
-    )
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
+    # With a leading 1, one matrix of products holds the count, the sums and the sums of products.
     side = FEATURES + 1
-    moments = np.zeros((2, side * side))
-    for row in cells:
-        moments[row.label, row.cell] = row.value
-    moments = moments.reshape(2, side, side)
+    x = F.concat(F.array(F.lit(1.0)), F.col("statistics"))
+    cells = [F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(side) for j in range(side)]
+    classes = (
+        texts.mapInArrow(_statistics_by_id, "doc_id bigint, statistics array<double>")
+        .join(known, "doc_id").select("label", x.alias("x"))
+        .groupBy("label").agg(F.array(*cells).alias("cells")).collect()
+    )
+    moments = np.zeros((2, side, side))
+    for row in classes:
+        moments[row.label] = np.reshape(row.cells, (side, side))
     if not moments[:, 0, 0].all():
         raise ValueError("labelled documents of both qualities are needed")
     return fit_discriminant(moments[:, 0, 0], moments[:, 0, 1:], moments[:, 1:, 1:], shrinkage)
