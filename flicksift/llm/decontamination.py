@@ -1,13 +1,13 @@
 """Finding passages of benchmark items in training documents, edited copies included.
 
-Seeds are the rare word n-grams of each test item. One pass over the corpus notes
-which of the items' n-grams each document holds. Counting those notes tells which
-n-grams are rare, and only documents with a rare one are looked at again: the
-item is aligned with the words around each hit by the Smith-Waterman recurrence.
-Items travel to the tasks in blocks of bounded size and no text is shuffled.
-
-Of every few neighbouring n-grams of an item the rarest is a seed. The spacing
-is chosen so that a copy with up to one word in ten changed still holds one.
+Seeds are word n-grams of each test item. Wherever a document holds one, the
+item is aligned with the words around it by the Smith-Waterman recurrence, unless
+too few of its words stand there at all. Items travel to the tasks in blocks of
+bounded size; the corpus is read once for each block and no text is shuffled.
+
+Every n-gram of an item is a seed, and n is at most the longest run of words that
+is sure to stay intact in a copy with as many words changed as the wanted
+similarity allows. Such a copy therefore always holds a seed.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flicksift.llm.storage import saved
 
@@ -49,7 +48,11 @@ def gram_slots(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """Best local alignment: words matched, and where it starts and ends in the passage."""
+    """Best local alignment: words matched, and where it starts and ends in the passage.
+
+    A local alignment stops short of a changed word near either end of the item,
+    so equal words beyond it, at the same offset, are added.
+    """
     score = np.zeros((len(item) + 1, len(passage) + 1), dtype=np.int32)
     slope = -GAP * np.arange(len(passage) + 1, dtype=np.int32)
     for i, word in enumerate(item, 1):
@@ -57,7 +60,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
         row[1:] = np.maximum(row[1:], score[i - 1, :-1] + np.where(passage == word, 1, MISMATCH))
         score[i] = np.maximum.accumulate(row + slope) - slope
     i, j = np.unravel_index(int(score.argmax()), score.shape)
-    end, matched = int(j), 0
+    beyond = np.flatnonzero(item[i : i + len(passage) - j] == passage[j : j + len(item) - i])
+    end, matched = int(j + beyond[-1] + 1 if len(beyond) else j), len(beyond)
     while score[i, j] > 0:
         same = item[i - 1] == passage[j - 1]
         if score[i, j] == score[i - 1, j - 1] + (1 if same else MISMATCH):
@@ -67,55 +71,33 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
             i -= 1
         else:
             j -= 1
-    return matched, int(j), end
+    reach = min(i, j)
+    before = np.flatnonzero(item[i - reach : i] == passage[j - reach : j])
+    start = j - reach + before[0] if len(before) else j
+    return matched + len(before), int(start), end
 
 
 class TestItems:
     """A block of items as word numbers, and the n-grams that occur in them."""
 
-    def __init__(self, items: list[tuple[object, str]], seed_words: int):
+    def __init__(self, items: list[tuple[object, str]], least: float, seed_words: int):
         self.numbers: dict[str, int] = {}
-        self.seed_words = seed_words
         self.items = []
-        for item_id, text in items:
-            words = words_of(text)
-            if words:
-                numbered = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
-                self.items.append((item_id, np.array(numbered, dtype=np.int64)))
         places = defaultdict(list)
-        for k, (_, words) in enumerate(self.items):
-            for at, gram in self.grams(words.tolist()):
-                places[gram].append((k, at))
-        self.look_for(places)
-
-    def look_for(self, places: dict[tuple, list[tuple[int, int]]]) -> None:
-        """Set the n-grams to find in texts, with the items and places they stand at."""
+        for item_id, text in items:
+            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
+            if not words:
+                continue
+            needed = max(1, math.ceil(least * len(words) - 1e-9))
+            n = min(seed_words, math.ceil(needed / (len(words) - needed + 1)))
+            for at in range(len(words) - n + 1):
+                places[tuple(words[at : at + n])].append((len(self.items), at))
+            self.items.append((item_id, np.array(words, dtype=np.int64), needed))
         self.places = dict(places)
         self.lengths = sorted({len(gram) for gram in places})
         self.taken = np.zeros(1 << SLOT_BITS, dtype=bool)
-        for n in self.lengths:
-            grams = np.array([gram for gram in places if len(gram) == n], dtype=np.int64)
-            self.taken[[gram_slots(gram, n)[0] for gram in grams]] = True
-
-    def grams(self, words: list[int]):
-        """Each n-gram and its place; a shorter item is one n-gram of its own length."""
-        n = min(self.seed_words, len(words))
-        return [(at, tuple(words[at : at + n])) for at in range(len(words) - n + 1)]
-
-    def keep_rare(self, documents: dict[tuple, int]) -> None:
-        """Leave only the seeds: in every run of an item's n-grams the rarest."""
-        seeds = set()
-        for k, (_, words) in enumerate(self.items):
-            grams = self.grams(words.tolist())
-            edits = len(words) // 10
-            run = max(1, min(len(grams), math.ceil((len(words) - edits) / (edits + 1)) - self.seed_words + 1))
-            for at in range(len(grams) - run + 1):
-                place, gram = min(grams[at : at + run], key=lambda g: (documents.get(g[1], 0), g[0]))
-                seeds.add((k, place, gram))
-        places = defaultdict(list)
-        for k, place, gram in seeds:
-            places[gram].append((k, place))
-        self.look_for(places)
+        for gram in places:
+            self.taken[gram_slots(np.array(gram, dtype=np.int64), len(gram))] = True
 
     def hits(self, text: str | None) -> tuple[np.ndarray, list[tuple[int, tuple]]]:
         """The text's word numbers, 0 for words of no item, and where known n-grams begin."""
@@ -130,7 +112,7 @@ class TestItems:
                     found.append((at, gram))
         return words, found
 
-    def passages(self, text: str | None, least: float, known: dict) -> list[tuple[object, float, int, int]]:
+    def passages(self, text: str | None, known: dict) -> list[tuple[object, float, int, int]]:
         """``item_id, similarity, first word, word after the last`` of the copies in a text."""
         words, hits = self.hits(text)
         starts = defaultdict(set)
@@ -139,9 +121,10 @@ class TestItems:
                 starts[k].add(at - place)
         found = []
         for k, begins in starts.items():
-            item_id, item = self.items[k]
+            item_id, item, needed = self.items[k]
             slack = len(item) // 4 + 1
             reached = -math.inf
+            copies = []
             for begin in sorted(begins):
                 if begin <= reached:
                     continue
@@ -150,44 +133,30 @@ class TestItems:
                 passage = words[low : reached + len(item) + slack]
                 key = (k, passage.tobytes())
                 if key not in known:
-                    known[key] = align(item, passage)
+                    there = set(passage.tolist())
+                    enough = sum(word in there for word in item.tolist()) >= needed
+                    known[key] = align(item, passage) if enough else (0, 0, 0)
                 matched, first, end = known[key]
-                if matched >= least * len(item):
-                    found.append((item_id, matched / len(item), low + first, low + end))
-        return list(dict.fromkeys(found))
+                if matched < needed:
+                    continue
+                copy = (matched, low + first, low + end)
+                if copies and copy[1] < copies[-1][2]:
+                    # Neighbouring stretches of text reach the same copy, one of them maybe cut off.
+                    copies[-1] = max(copies[-1], copy, key=lambda c: c[0])
+                else:
+                    copies.append(copy)
+            found += [(item_id, matched / len(item), first, end) for matched, first, end in copies]
+        return found
 
 
-def _item_blocks(benchmark: DataFrame, seed_words: int):
+def _item_blocks(benchmark: DataFrame, least: float, seed_words: int):
     """The items in blocks small enough to send to every task."""
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES)
     for k in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).distinct()
-        yield TestItems([tuple(r) for r in part.collect()], seed_words)
-
-
-def _with_grams(docs: DataFrame, block: TestItems) -> DataFrame:
-    """``document``, a row of ``docs``, and ``grams``, the different n-grams of the items in its text."""
-
-    def note(batches):
-        for batch in batches:
-            documents = batch.column("document")
-            grams = [list({gram for _, gram in block.hits(t.as_py())[1]}) for t in documents.field("text")]
-            yield pa.RecordBatch.from_arrays(
-                [documents, pa.array(grams, pa.list_(pa.list_(pa.int64())))], names=["document", "grams"]
-            )
-
-    schema = T.StructType([
-        T.StructField("document", docs.schema), T.StructField("grams", T.ArrayType(T.ArrayType(T.LongType())))
-    ])
-    return docs.select(F.struct(*docs.columns).alias("document")).mapInArrow(note, schema)
-
-
-def _keep_rare(block: TestItems, noted: DataFrame) -> None:
-    """Choose the block's seeds by the number of documents that hold each n-gram."""
-    totals = noted.select(F.explode("grams").alias("gram")).groupBy("gram").count().collect()
-    block.keep_rare({tuple(gram): n for gram, n in totals})
+        yield TestItems([tuple(r) for r in part.collect()], least, seed_words)
 
 
 def benchmark_passages(
@@ -203,9 +172,7 @@ def benchmark_passages(
     schema = "doc_id bigint, item_id bigint, similarity double, first_word bigint, end_word bigint"
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in _item_blocks(benchmark, seed_words):
-        noted = saved(_with_grams(texts, block).where(F.size("grams") > 0), "documents-with-seeds")
-        _keep_rare(block, noted)
+    for block in _item_blocks(benchmark, least, seed_words):
 
         def find(batches, block=block):
             for batch in batches:
@@ -213,7 +180,7 @@ def benchmark_passages(
                 rows = [
                     (doc_id.as_py(), *passage)
                     for doc_id, text in zip(batch.column("doc_id"), batch.column("text"))
-                    for passage in block.passages(text.as_py(), least, known)
+                    for passage in block.passages(text.as_py(), known)
                 ]
                 columns = list(zip(*rows)) or [[]] * 5
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
@@ -222,7 +189,7 @@ def benchmark_passages(
                     names=["doc_id", "item_id", "similarity", "first_word", "end_word"],
                 )
 
-        found = found.unionByName(noted.select("document.*").mapInArrow(find, schema))
+        found = found.unionByName(texts.mapInArrow(find, schema))
     return found
 
 
@@ -230,20 +197,15 @@ def without_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, least: float = 0.8, seed_words: int = SEED_WORDS
 ) -> DataFrame:
     """The rows of ``docs``, all columns, that hold no copy of a benchmark item."""
-    columns = docs.columns
-    for block in _item_blocks(benchmark, seed_words):
-        noted = saved(_with_grams(docs, block), "documents-with-seeds")
-        _keep_rare(block, noted)
+    for k, block in enumerate(_item_blocks(benchmark, least, seed_words)):
+        if k:
+            docs = saved(docs, "documents-without-items")
 
         def clean(batches, block=block):
             for batch in batches:
                 known = {}
-                documents = batch.column("document")
-                keep = [
-                    not grams or not block.passages(text.as_py(), least, known)
-                    for text, grams in zip(documents.field("text"), batch.column("grams").to_pylist())
-                ]
-                yield pa.RecordBatch.from_arrays(documents.filter(pa.array(keep, pa.bool_())).flatten(), names=columns)
+                keep = [not block.passages(text.as_py(), known) for text in batch.column("text")]
+                yield batch.filter(pa.array(keep, pa.bool_()))
 
-        docs = noted.mapInArrow(clean, docs.schema)
+        docs = docs.mapInArrow(clean, docs.schema)
     return docs

@@ -114,5 +114,25 @@ def test_benchmark_copies_are_found_and_clean_text_is_not(spark):
     assert benchmark_passages(table, benchmark.limit(0)).count() == benchmark_passages(table.limit(0), benchmark).count() == 0
 
 
+def test_copies_with_a_fifth_of_the_words_changed_are_found(spark):
+    rng = np.random.default_rng(8)
+    items = [(k, " ".join(f"w{n}" for n in rng.integers(0, 4000, 5 + k))) for k in range(60)]
+    docs = []
+    for k, text in items:
+        words = text.split()
+        edits = len(words) // 5
+        evenly = [(n + 1) * (len(words) + 1) // (edits + 1) - 1 for n in range(edits)]
+        for places in (evenly, *(rng.choice(len(words), edits, replace=False) for _ in range(5))):
+            copy = list(words)
+            for at in places:
+                copy[at] = "altered"
+            docs.append((len(docs), prose(rng, 40) + " " + " ".join(copy) + " " + prose(rng, 40)))
+    table = spark.createDataFrame(docs, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(table, benchmark).collect()}
+    assert found == {(d, d // 6) for d, _ in docs}
+    assert without_benchmark_items(table, benchmark).count() == 0
+
+
 def test_alignment_spans_gaps():
     assert align(np.array([1, 2, 3, 4, 5, 6, 7]), np.array([0, 1, 2, 3, 9, 4, 5, 6, 7, 0])) == (7, 1, 9)
