@@ -34,6 +34,10 @@ from flicksift.llm.storage import saved
 
 ROWS_PER_GROUP = 500_000
 DOCS_AT_ONCE = 1000
+# An anchor has 96 bits: 44 for the bucket of its q-gram and 52 for its surroundings.
+# Different q-grams in one bucket only cost a closer look, but different surroundings
+# with one number would remove text that repeats nowhere.
+OTHER_BITS = 20
 ODD_A, ODD_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -74,8 +78,9 @@ class Suffixes:
         self.last = np.minimum(self.anchors, self.size - length)
         where = ((self.last - self.first) * length + self.anchors - self.first).astype(np.uint64)
         around = mix(mix(pair(self.strings[self.first], self.strings[self.last], 0)) + where)
-        self.shared = self.grams[self.anchors].view(np.int64)
-        self.around = (around >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        bucket = self.grams[self.anchors] >> np.uint64(OTHER_BITS) << np.uint64(OTHER_BITS)
+        self.shared = (bucket | around >> np.uint64(64 - OTHER_BITS)).view(np.int64)
+        self.around = around.astype(np.uint32).view(np.int32)
 
     def buckets(self, length: int) -> np.ndarray:
         """By the first ``length`` bytes, put together from powers of two."""
@@ -144,8 +149,9 @@ def _sort_group(table: pa.Table) -> pa.Table:
     )
     order = np.lexsort((doc_id, around, shared))
     doc_id, shared, around = doc_id[order], shared[order], around[order]
-    new_bucket = np.r_[True, shared[1:] != shared[:-1]]
-    new_class = new_bucket | np.r_[True, around[1:] != around[:-1]]
+    bucket = shared >> OTHER_BITS
+    new_bucket = np.r_[True, bucket[1:] != bucket[:-1]]
+    new_class = np.r_[True, (shared[1:] != shared[:-1]) | (around[1:] != around[:-1])]
     class_of = np.cumsum(new_class) - 1
     repeats = doc_id > doc_id[new_class][class_of]
     bucket_of = np.cumsum(new_bucket) - 1

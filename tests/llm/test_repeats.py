@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from flicksift.llm.repeats import without_repeats
+from flicksift.llm.repeats import Suffixes, without_repeats
 
 
 def plain_cut(docs: dict[int, bytes], length: int) -> dict[int, tuple[int, int, bytes]]:
@@ -52,3 +52,21 @@ def test_matches_brute_force(spark, monkeypatch, length, rows_per_group):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_different_surroundings_of_a_common_passage_stay_apart():
+    rng = np.random.default_rng(4)
+    sample = rng.bytes(20_000)
+    trial = Suffixes(sample, 50)
+    at = int(trial.grams.argmin())
+    common = np.frombuffer(sample[at : at + trial.q], np.uint8)
+    numbers = []
+    for _ in range(20):
+        texts = rng.integers(0, 256, (15_000, 100), dtype=np.uint8)
+        texts[:, 40 : 40 + trial.q] = common
+        suffixes = Suffixes(texts.tobytes(), 50)
+        chosen = suffixes.anchors % 100 == 40
+        numbers.append(np.stack([suffixes.shared[chosen], suffixes.around[chosen]], axis=1))
+    numbers = np.concatenate(numbers)
+    assert len(numbers) > 290_000
+    assert len(np.unique(numbers, axis=0)) == len(numbers)
