@@ -18,7 +18,8 @@ bucket of its surroundings, everything a string around it can cover:
 
 Long copies thus cost a few numbers for every 50 bytes, and only their edges are
 looked at byte by byte. Sorting happens in groups by bucket number, whose count
-grows with the input.
+grows with the input. What a few documents already settle among themselves is
+spread over all groups, so a passage that most documents hold doesn't fill one.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ DOCS_AT_ONCE = 1000
 # Different q-grams in one bucket only cost a closer look, but different surroundings
 # with one number would remove text that repeats nowhere.
 OTHER_BITS = 20
+# So many different surroundings of a q-gram are sent to its group from DOCS_AT_ONCE documents.
+SURROUNDINGS_SENT = 8
+OPEN, REPEATS, EDGE = 0, 1, 2
 ODD_A, ODD_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -104,21 +108,53 @@ class Suffixes:
         return place
 
 
+def _compared(doc_id: np.ndarray, shared: np.ndarray, around: np.ndarray):
+    """The sorted order of anchors, and in that order what they have in common.
+
+    These are: the same anchor stands before it in the same document; an earlier
+    document has the same surroundings; how many other surroundings of its bucket
+    come before; how many its bucket has.
+    """
+    order = np.lexsort((doc_id, around, shared))
+    doc_id, shared, around = doc_id[order], shared[order], around[order]
+    bucket = shared >> OTHER_BITS
+    new_bucket = np.r_[True, bucket[1:] != bucket[:-1]][: len(order)]
+    new_class = np.r_[True, (shared[1:] != shared[:-1]) | (around[1:] != around[:-1])][: len(order)]
+    again = ~new_class & np.r_[False, doc_id[1:] == doc_id[:-1]][: len(order)]
+    class_of, bucket_of = np.cumsum(new_class) - 1, np.cumsum(new_bucket) - 1
+    repeats = doc_id > doc_id[new_class][class_of]
+    before = class_of - class_of[new_bucket][bucket_of]
+    return order, again, repeats, before, np.bincount(bucket_of[new_class])[bucket_of]
+
+
 def _grouped(groups: int, doc_ids: list, shared: list, around: list):
-    """Rows of packed numbers, one for each group that has any."""
+    """Rows of packed numbers, one for each group and state that has any.
+
+    An anchor is settled if an earlier document of these has its surroundings, or
+    if enough others of its bucket are sent to show that it is an edge.
+    """
     doc_id, bucket, other = (np.concatenate(x) for x in (doc_ids, shared, around))
-    group = ((bucket.view(np.uint64) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
-    order = np.argsort(group, kind="stable")
-    group, doc_id, bucket, other = group[order], doc_id[order], bucket[order], other[order]
-    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    order, again, repeats, before, _ = _compared(doc_id, bucket, other)
+    state = np.empty(len(order), dtype=np.int32)
+    state[order] = np.where(again, -1, np.where(repeats, REPEATS, np.where(before >= SURROUNDINGS_SENT, EDGE, OPEN)))
+    once = state >= 0
+    doc_id, bucket, other, state = doc_id[once], bucket[once], other[once], state[once]
+    # Anchors have the smallest bucket numbers around, so these are spread anew.
+    dealt_by = mix(np.where(state == OPEN, bucket >> OTHER_BITS, doc_id ^ bucket).view(np.uint64))
+    group = ((dealt_by >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
+    order = np.lexsort((state, group))
+    group, state, doc_id, bucket, other = group[order], state[order], doc_id[order], bucket[order], other[order]
+    starts = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]) | (state[1:] != state[:-1])][: len(order)])
     packed = [[part.tobytes() for part in np.split(x, starts[1:])] for x in (doc_id, bucket, other)]
+    if not len(starts):
+        packed = [[], [], []]
     return pa.RecordBatch.from_arrays(
-        [pa.array(group[starts]), *(pa.array(p, pa.binary()) for p in packed)],
-        names=["part", "doc_ids", "shared", "around"],
+        [pa.array(group[starts]), pa.array(state[starts]), *(pa.array(p, pa.binary()) for p in packed)],
+        names=["part", "state", "doc_ids", "shared", "around"],
     )
 
 
-PACKED = "part int, doc_ids binary, shared binary, around binary"
+PACKED = "part int, state int, doc_ids binary, shared binary, around binary"
 
 
 def _anchors(length: int, groups: int):
@@ -147,18 +183,14 @@ def _sort_group(table: pa.Table) -> pa.Table:
         np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
         for name, kind in (("doc_ids", np.int64), ("shared", np.int64), ("around", np.int32))
     )
-    order = np.lexsort((doc_id, around, shared))
-    doc_id, shared, around = doc_id[order], shared[order], around[order]
-    bucket = shared >> OTHER_BITS
-    new_bucket = np.r_[True, bucket[1:] != bucket[:-1]]
-    new_class = np.r_[True, (shared[1:] != shared[:-1]) | (around[1:] != around[:-1])]
-    class_of = np.cumsum(new_class) - 1
-    repeats = doc_id > doc_id[new_class][class_of]
-    bucket_of = np.cumsum(new_bucket) - 1
-    classes = np.bincount(bucket_of[new_class])[bucket_of]
-    told = repeats | (classes > 1)
+    sizes = [len(ids.as_py()) // 8 for ids in table.column("doc_ids")]
+    state = np.repeat(table.column("state").to_numpy(), sizes)
+    still_open = np.flatnonzero(state == OPEN)
+    order, _, repeats, _, classes = _compared(doc_id[still_open], shared[still_open], around[still_open])
+    state[still_open[order]] = np.where(repeats, REPEATS, np.where(classes > 1, EDGE, OPEN))
+    told = state != OPEN
     return pa.table({
-        "doc_id": doc_id[told], "mark": _marks(shared[told], around[told]), "repeats": repeats[told],
+        "doc_id": doc_id[told], "mark": _marks(shared[told], around[told]), "repeats": state[told] == REPEATS,
     })
 
 

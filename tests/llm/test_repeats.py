@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from flicksift.llm.repeats import Suffixes, without_repeats
+from flicksift.llm.repeats import Suffixes, _anchors, without_repeats
 
 
 def plain_cut(docs: dict[int, bytes], length: int) -> dict[int, tuple[int, int, bytes]]:
@@ -70,3 +71,15 @@ def test_different_surroundings_of_a_common_passage_stay_apart():
     numbers = np.concatenate(numbers)
     assert len(numbers) > 290_000
     assert len(np.unique(numbers, axis=0)) == len(numbers)
+
+
+def test_what_most_documents_hold_does_not_fill_one_group():
+    rng = np.random.default_rng(9)
+    common = rng.bytes(400)
+    texts = [rng.bytes(60) + common + rng.bytes(60) for _ in range(900)] + [b"-" * 100_000]
+    docs = pa.record_batch({"doc_id": list(range(len(texts))), "text": pa.array(texts, pa.binary())})
+    (packed,) = _anchors(50, 100)([docs])
+    sizes = np.zeros(100)
+    for part, ids in zip(packed.column("part").to_pylist(), packed.column("doc_ids").to_pylist()):
+        sizes[part] += len(ids) // 8
+    assert sizes.max() < 2 * sizes.mean()
