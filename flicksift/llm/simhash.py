@@ -173,9 +173,24 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the smallest doc_id stays.
 
-    Rows without a doc_id all stay, since they belong to no group.
+    Rows without a doc_id all stay, since they belong to no group. Where a doc_id
+    stands on texts of several groups, the row that stays is one of its own group.
     """
     groups = simhash_groups(docs, shingle_words, max_bits)
-    stay = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    stay = saved(
+        groups.where("doc_id is not null").groupBy("doc_id")
+        .agg(F.min("component_id").alias("lowest"), F.max("component_id").alias("highest"))
+        .where("highest = doc_id"),
+        "first-of-groups",
+    )
+    kept = docs.join(stay.where("lowest = doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    in_several = stay.where("lowest < doc_id")
+    if not in_several.isEmpty():
+        print_of = F.udf(lambda text: fingerprint(bytes(text or b""), shingle_words), "bigint")
+        own = groups.where("doc_id = component_id").select("doc_id", "fingerprint")
+        kept = kept.unionByName(
+            docs.join(in_several, "doc_id", "left_semi").select(*docs.columns)
+            .select(F.struct("*").alias("row"), "doc_id", print_of(F.col("text").cast("binary")).alias("fingerprint"))
+            .join(own, ["doc_id", "fingerprint"], "left_semi").select("row.*").dropDuplicates(["doc_id"])
+        )
     return kept.unionByName(docs.where("doc_id is null")).select(*docs.columns)

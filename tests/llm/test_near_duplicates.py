@@ -72,6 +72,17 @@ def test_simhash_odd_ids_and_empty_table(spark):
     assert simhash_groups(docs.limit(0)).count() == 0
 
 
+def test_repeated_id_keeps_the_text_of_its_own_group(spark):
+    texts = ["one two three four five", "six seven eight nine ten"]
+    rows = [(1, texts[0])] + [(k, t) for k in range(5, 25) for t in (texts[0], f"{texts[1]} {k} {k * k} {k + 7}")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    groups = {(r.doc_id, r.component_id) for r in simhash_groups(docs).collect()}
+    kept = one_of_each_group(docs).collect()
+    assert sorted(r.doc_id for r in kept) == sorted(d for d, c in groups if d == c)
+    assert len(kept) > 10
+    assert [r.doc_id for r in kept if r.text == texts[0]] == [1]
+
+
 def test_large_posting_equals_direct_comparison(monkeypatch):
     rng = np.random.default_rng(1)
     values = np.unique(rng.integers(0, 1 << 24, 3000, dtype=np.uint64) << np.uint64(16))
