@@ -18,6 +18,7 @@ from flicksift.llm.repeats import without_repeats
 from flicksift.llm.sharding import assign_shards
 from flicksift.llm.simhash import simhash_groups
 from flicksift.llm.token_files import token_positions, write_token_files
+from flicksift.llm.word_windows import without_repeated_words
 from flicksift.session import new_run_dir
 from flicksift.sources.tables import table_path
 
@@ -89,3 +90,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes that an earlier one has."""
     cut = without_repeats(read(spark, data_dir, "documents"), 50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without windows of 50 words that an earlier one has."""
+    cut = without_repeated_words(read(spark, data_dir, "documents"), 50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
