@@ -17,6 +17,7 @@ from flicksift.llm.quality import quality_scores, train_quality
 from flicksift.llm.repeats import without_repeats
 from flicksift.llm.sharding import assign_shards
 from flicksift.llm.simhash import simhash_groups
+from flicksift.llm.token_alignment import align_tokens, with_link_counts
 from flicksift.llm.token_files import token_positions, write_token_files
 from flicksift.llm.word_windows import without_repeated_words
 from flicksift.session import new_run_dir
@@ -96,3 +97,13 @@ def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without windows of 50 words that an earlier one has."""
     cut = without_repeated_words(read(spark, data_dir, "documents"), 50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual their links are."""
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(read(spark, data_dir, "documents"), *paths)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
