@@ -10,6 +10,7 @@ reads no record.)
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 HOLDOUT_RATINGS = "movie_id bigint, user_id bigint, rating double"
@@ -33,8 +34,8 @@ def read_text_table(spark: SparkSession, path: str, schema: str, header: bool =
 def movie_report(ratings: DataFrame, holdout: DataFrame, movies: DataFrame, links: DataFrame) -> DataFrame:
     """Every movie with its texts, external ids, numbers of usable ratings and their mean."""
     usable = "rating is not null and not isnan(rating)"
-    rated = ratings.where(usable).groupBy("movie_id").agg({"*": "count", "rating": "avg"}).toDF(
-        "movie_id", "n_ratings", "mean_rating"
+    rated = ratings.where(usable).groupBy("movie_id").agg(
+        F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
     )
     held = holdout.where(usable).groupBy("movie_id").count().withColumnRenamed("count", "n_holdout")
     return (

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from flicksift.sources.ratings import current_ratings
-from flicksift.sources.text_files import LINKS, MOVIES, read_text_table
+from flicksift.sources.text_files import HOLDOUT_RATINGS, LINKS, MOVIES, RATINGS, movie_report, read_text_table
 
 
 def test_text_survives_and_malformed_records_fail(spark, workdir):
@@ -38,3 +38,18 @@ def test_current_ratings(spark):
     want = [(1, 1, 4.0, 20), (1, 2, 1.0, 5), (2, 1, 1.5, at), (9, 9, 100.0, at)]
     assert sorted(map(tuple, first.collect())) == want
     assert sorted(map(tuple, current_ratings(first, events).collect())) == want
+
+
+def test_movie_report(spark):
+    ratings = spark.createDataFrame(
+        [(1, 7, 4.0, 1), (1, 7, 4.0, 1), (2, 7, 1.0, 2), (3, 7, None, 3), (3, 7, float("nan"), 3), (1, 8, float("nan"), 1), (1, 9, 5.0, 1)],
+        RATINGS,
+    )
+    holdout = spark.createDataFrame([(7, 1, 2.0), (7, 1, None), (8, 2, 3.5)], HOLDOUT_RATINGS)
+    movies = spark.createDataFrame([(7, "Seven", "A|B"), (8, "Eight", "C")], MOVIES)
+    links = spark.createDataFrame([(7, "0000012", None)], LINKS)
+    report = movie_report(ratings, holdout, movies, links)
+    assert [dict(report.dtypes)[c] for c in ("n_ratings", "mean_rating", "n_holdout")] == ["bigint", "double", "bigint"]
+    assert sorted(map(tuple, report.collect())) == [
+        (7, "Seven", "A|B", "0000012", None, 3, 3.0, 1), (8, "Eight", "C", None, None, 0, None, 1)
+    ]
