@@ -14,9 +14,11 @@ compared; the next cut gives the new shift.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -30,9 +32,10 @@ from flicksift.llm.worker import kept_by_worker
 # Neither kind of tokenizer joins what a single space parts, so such pieces are encoded and aligned once.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 CHARS_AT_ONCE = 1 << 20
-KNOWN_BYTES = 150_000_000
-BYTES_PER_WORD = 450
-LONG_WORD = 200
+# What the words seen lately may take in a Python worker; as much again may hold older ones.
+KNOWN_BYTES = 110_000_000
+BYTES_PER_WORD = 350
+BYTES_PER_LETTER = 15
 # A pair that more than this share of all rows has is counted as frequent; there are at most as many such pairs.
 FREQUENT_PAIRS = 100_000
 
@@ -90,46 +93,58 @@ class AlignedWords(dict):
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_model)
         letters = byte_level_letters()
-        self.bytes_a = {i: bytes(map(letters.get, t)) for t, i in self.a.get_vocab(False).items() if set(t) <= letters.keys()}
+        # Special tokens may use other letters, but never stand for text here.
+        self.bytes_a = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
         self.bytes_b = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
-        self.size = 0
+        self.older, self.size = {}, 0
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
     def learn(self, words: set[str]) -> None:
-        """Add those of ``words`` that aren't known; all of them are known afterwards."""
-        new = list(words - self.keys())
-        self.size += sum(map(len, new)) + BYTES_PER_WORD * len(new)
+        """Make all of ``words`` known. Once there are too many, those not seen for long are forgotten."""
         if self.size > KNOWN_BYTES:
+            self.older, self.size = dict(self), 0
             self.clear()
-            new = list(words)
-            self.size = sum(map(len, new)) + BYTES_PER_WORD * len(new)
+        missing = [word for word in words if word not in self]
+        self.size += sum(map(len, missing)) * BYTES_PER_LETTER + BYTES_PER_WORD * len(missing)
+        new = []
+        for word in missing:
+            if word in self.older:
+                self[word] = self.older[word]
+            else:
+                new.append(word)
         of_a = self.a.encode_batch_fast([f" {word}" for word in new], add_special_tokens=False)
         for word, a, b in zip(new, of_a, self.b.encode(new, num_threads=1)):
             self[word] = self.aligned(word, a.ids, b)
 
     def aligned(self, word: str, a: list[int], b: list[int]) -> tuple[bytes, str, bytes] | None:
-        parts_a, parts_b = [self.bytes_a.get(i, b"") for i in a], [self.bytes_b[i] for i in b]
+        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
         if not b"".join(parts_a) == b"".join(parts_b) == f" {word}".encode():
             return None
         text, links = [], []
         n_links = i = j = 0
         for to_i, to_j in zip(*cuts(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))):
-            group_a, group_b = a[i:to_i], b[j:to_j]
-            text.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-            n_links += len(group_a) * len(group_b)
-            if len(group_a) == len(group_b) == 1:
-                links += (group_a[0] << 32 | group_b[0], 1)
+            if to_i - i == to_j - j == 1:
+                text.append(f"{a[i]}|{b[j]}")
+                links += (a[i] << 32 | b[j], 1)
+                n_links += 1
             else:
-                times_b = Counter(group_b).items()
-                for x, times in Counter(group_a).items():
-                    for y, more in times_b:
-                        links += (x << 32 | y, times * more)
+                group_a, group_b = a[i:to_i], b[j:to_j]
+                text.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
+                n_links += len(group_a) * len(group_b)
+                links += self._links(group_a, group_b)
             i, j = to_i, to_j
-        counts = np.array([len(a), len(b), len(text), n_links], np.int64).tobytes()
-        return counts, ";".join(text), np.array(links, np.int64).tobytes()
+        return pack("4q", len(a), len(b), len(text), n_links), ";".join(text), array("q", links).tobytes()
+
+    @staticmethod
+    def _links(group_a: list[int], group_b: list[int]) -> list[int]:
+        """Each pair of ids with how often it occurs; ids that repeat in a large group don't multiply its rows."""
+        if len(group_a) + len(group_b) < 10:
+            return [n for x in group_a for y in group_b for n in (x << 32 | y, 1)]
+        times_b = Counter(group_b).items()
+        return [n for x, times in Counter(group_a).items() for y, more in times_b for n in (x << 32 | y, times * more)]
 
 
 def _stretches(text: str) -> Iterator[str]:
