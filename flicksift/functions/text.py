@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Trailing spaces, tabs and carriage returns that senders leave on a line.
-TRAILING_BLANKS = r"[ \t\r]+\z"
+TRAILING_BLANKS = " \t\r"
 
 # An integer id token: optional sign, ASCII digits.
 INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
@@ -20,7 +20,7 @@ DIGITS = r"^[0-9]+\z"
 
 
 def strip_trailing_blanks(col: Column) -> Column:
-    return F.regexp_replace(col, TRAILING_BLANKS, "")
+    return F.rtrim(col, F.lit(TRAILING_BLANKS))
 
 
 def split_exact(col: Column, sep: str) -> Column:

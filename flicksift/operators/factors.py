@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from flicksift.functions.vectors import as_double_vector, dot
 
 from flicksift.operators.blocks import DEFAULT_BLOCK_ROWS, blocked_top_k
+from flicksift.session import sized_broadcast
 
 TOP_N = 100
-# Item factor tables up to this many rows are broadcast to the rating joins.
-FACTOR_BROADCAST_ROWS = 2_000_000
 
 
 def _vectors(factors: DataFrame, id_col: str, alias: str) -> DataFrame:
@@ -24,8 +23,7 @@ def _vectors(factors: DataFrame, id_col: str, alias: str) -> DataFrame:
 
 
 def _item_side(item_factors: DataFrame, alias: str) -> DataFrame:
-    vecs = _vectors(item_factors, "item_id", alias)
-    return F.broadcast(vecs) if item_factors.count() <= FACTOR_BROADCAST_ROWS else vecs
+    return sized_broadcast(_vectors(item_factors, "item_id", alias))
 
 
 def score_pairs(
@@ -33,7 +31,7 @@ def score_pairs(
 ) -> DataFrame:
     """``pairs`` (with ``user_id, item_id``) plus ``prediction``; unknown ids drop out.
 
-    The item side is broadcast when its row count is within bounds, so rows of
+    The item side is broadcast when its size is within bounds, so rows of
     a very popular movie are not gathered into one join task.
     """
     scored = pairs.join(_vectors(user_factors, "user_id", "_u"), "user_id").join(

@@ -9,9 +9,10 @@ events, at most ``max_history`` of them, plus the event itself):
 * ``score(c) = mean(evidence) + log2(max(up, 1)) - log2(max(down, 1))``, where
   ``up`` counts evidence with ``rate >= like_at`` (3.0) and ``down`` the rest.
 
-Every step is a DataFrame join or aggregate keyed by the event (``seq``), so
-the work spreads over events; history is joined to the index before it meets
-the candidates, so events x history x candidates is never built.
+What a history item can say about a rated item's neighbours depends on the two
+items alone. These links are built once (:func:`evidence_links`); each history
+entry then looks up the few candidates it speaks for, so neither events x
+candidates nor history x neighbours is ever built.
 """
 
 from __future__ import annotations
@@ -20,23 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flicksift.operators.sequence import ordinal_within_key
-from flicksift.session import materialize
+from flicksift.session import materialize, sized_broadcast
 from flicksift.sources.rating_lines import EVENT_ORDER
 
 MAX_HISTORY = 100
 EVIDENCE_MIN_SIM = 0.7
 LIKE_AT = 3.0
 SCORE_DIGITS = 6
-# Largest index (rows) joined by broadcast; a larger one is shuffled, with
-# adaptive execution splitting partitions of hot items.
-INDEX_BROADCAST_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = INDEX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its counted size is within ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def order_events(events: DataFrame) -> DataFrame:
     """Add ``idx``: the event's position among its user's events, from 1.
 
@@ -100,22 +91,39 @@ def exclude_seen(candidates: DataFrame, history: DataFrame) -> DataFrame:
     ).select("seq", "user_id", "candidate_id")
 
 
-def candidate_evidence(
-    unseen: DataFrame,
-    history: DataFrame,
-    index: DataFrame,
-    min_sim: float = EVIDENCE_MIN_SIM,
-) -> DataFrame:
+def evidence_links(index: DataFrame, min_sim: float = EVIDENCE_MIN_SIM) -> DataFrame:
+    """``rated_id, item_id, links``: for a rated item and a history item, the rated
+    item's neighbours that the history item's list holds with ``sim > min_sim``.
+
+    ``links`` has ``candidate_id, sim`` and is no longer than an item's index list.
+    """
+    strong = index.where(F.col("sim") > min_sim).select("item_id", F.col("neighbor_id").alias("candidate_id"), "sim")
+    candidates = index.select(F.col("item_id").alias("rated_id"), F.col("neighbor_id").alias("candidate_id"))
+    links = candidates.join(strong, "candidate_id").groupBy("rated_id", "item_id").agg(
+        F.collect_list(F.struct("candidate_id", "sim")).alias("links")
+    )
+    return materialize(links)
+
+
+def candidate_evidence(targets: DataFrame, history: DataFrame, links: DataFrame, exclude: bool = True) -> DataFrame:
     """``seq, candidate_id, pos, sim, rating, evidence`` for each history entry
-    whose index list holds the candidate with ``sim > min_sim``."""
-    strong = index.where(F.col("sim") > min_sim).select(
-        F.col("item_id").alias("h"), F.col("neighbor_id").alias("candidate_id"), "sim"
+    that speaks for a neighbour of the item rated in its event.
+
+    With ``exclude``, candidates that are in the event's history have none.
+    ``links`` comes from :func:`evidence_links`. Once rows are dealt by ``seq``
+    they stay there: only links too large to broadcast need another shuffle.
+    """
+    entries = targets.select("seq", F.col("item_id").alias("rated_id")).join(
+        history.select("seq", "pos", "item_id", "rating"), "seq"
     )
-    hist = history.select("seq", "pos", F.col("item_id").alias("h"), "rating")
-    linked = hist.join(strong, "h")
-    return linked.join(unseen.select("seq", "candidate_id"), ["seq", "candidate_id"]).select(
-        "seq", "candidate_id", "pos", "sim", "rating",
-        (F.col("sim") * F.col("rating")).alias("evidence"),
+    if exclude:
+        entries = entries.withColumn("seen", F.collect_set("item_id").over(Window.partitionBy("seq")))
+    found = F.col("links")
+    if exclude:
+        found = F.filter(found, lambda link: ~F.array_contains("seen", link["candidate_id"]))
+    linked = entries.join(links, ["rated_id", "item_id"]).select("seq", "pos", "rating", F.inline(found))
+    return linked.select(
+        "seq", "candidate_id", "pos", "sim", "rating", (F.col("sim") * F.col("rating")).alias("evidence")
     )
 
 
@@ -180,14 +188,17 @@ def score_events(
     index: DataFrame,
     *,
     exclude: bool = True,
+    links: DataFrame | None = None,
     min_sim: float = EVIDENCE_MIN_SIM,
     like_at: float = LIKE_AT,
     digits: int | None = SCORE_DIGITS,
 ) -> DataFrame:
-    """Ranked lists for ``targets`` given their ``history`` (see :func:`recent_ratings`)."""
-    cands = candidate_items(targets, index)
-    pool = exclude_seen(cands, history) if exclude else cands.select("seq", "user_id", "candidate_id")
-    evidence = candidate_evidence(pool, history, index, min_sim)
+    """Ranked lists for ``targets`` given their ``history`` (see :func:`recent_ratings`).
+
+    ``links`` are the index's evidence links where they are at hand already.
+    """
+    links = sized_broadcast(evidence_links(index, min_sim)) if links is None else links
+    evidence = candidate_evidence(targets, history, links, exclude)
     scores = candidate_scores(evidence, like_at, digits)
     return rank_scores(scores, targets)
 
@@ -220,20 +231,23 @@ def nearline_metrics(
     ``unseen`` (after the seen filter) and ``scored`` candidate counts."""
     ordered = order_events(events)
     history = recent_ratings(ordered, None, max_history)
-    cands = candidate_items(ordered, index)
-    unseen = exclude_seen(cands, history)
-    scores = candidate_scores(candidate_evidence(unseen, history, index), digits=None)
+    rated = ordered.select("seq", F.col("item_id").alias("rated_id"))
+    pairs = index.select(F.col("item_id").alias("rated_id"), F.col("neighbor_id").alias("item_id"))
+    evidence = candidate_evidence(ordered, history, sized_broadcast(evidence_links(index)))
+    seen = history.select("seq", "item_id").distinct().join(rated, "seq").join(pairs, ["rated_id", "item_id"])
 
     def per_event(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("seq").agg(F.count("*").cast("int").alias(name))
 
     out = ordered.select(
-        "seq", "user_id",
+        "seq", "user_id", "item_id",
         F.least(F.col("idx"), F.lit(max_history + 1)).cast("int").alias("history_len"),
     )
-    for df, name in ((cands, "neighbors"), (unseen, "unseen"), (scores, "scored")):
+    out = out.join(sized_broadcast(index.groupBy("item_id").agg(F.count("*").cast("int").alias("neighbors"))), "item_id", "left")
+    for df, name in ((seen, "seen"), (evidence.select("seq", "candidate_id").distinct(), "scored")):
         out = out.join(per_event(df, name), "seq", "left")
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("neighbors", "seen", "scored")}
     return out.select(
-        "seq", "user_id", "history_len",
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("neighbors", "unseen", "scored")],
+        "seq", "user_id", "history_len", counts["neighbors"].alias("neighbors"),
+        (counts["neighbors"] - counts["seen"]).alias("unseen"), counts["scored"].alias("scored"),
     )

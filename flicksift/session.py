@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Runtime SQL settings the operators rely on. AQE re-plans joins from runtime
 # sizes, coalesces small shuffle partitions and splits skewed join partitions,
@@ -24,6 +26,9 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Largest table that joins send to every executor.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings above to an existing session."""
@@ -64,6 +69,30 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """The bytes that the values of ``df`` take, added up in one aggregate."""
+
+    def width(field: T.StructField) -> F.Column:
+        value, kind = F.col(f"`{field.name}`"), field.dataType
+        if isinstance(kind, T.ArrayType):
+            inner = kind.elementType
+            return F.coalesce(F.size(value), F.lit(0)) * (8 * len(inner) if isinstance(inner, T.StructType) else 8) + 8
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+        return F.lit(8)
+
+    total = sum((width(f) for f in df.schema), F.lit(8)).cast("bigint")
+    return df.agg(F.sum(total)).first()[0] or 0
+
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast if its measured values fit ``max_bytes``.
+
+    A larger one is shuffled, and adaptive execution splits the partitions of hot keys.
+    """
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
+
+
 def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What a job wrote under ``path``, or no rows if it never wrote there.
 

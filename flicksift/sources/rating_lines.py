@@ -11,41 +11,35 @@ Event order, used by every nearline job, is ``(arrived_at, seq)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flicksift.functions.text import (
-    split_exact,
-    strip_trailing_blanks,
-    to_finite_double,
-    to_integer,
-)
+from flicksift.functions.text import DECIMAL_TOKEN, INTEGER_TOKEN, strip_trailing_blanks
 
 EVENT_ORDER = ("arrived_at", "seq")
+# Three well-formed tokens: a line is matched once, its parts are then cut out without patterns.
+RATING_LINE = r"\A" + " ".join(token.strip("^").removesuffix(r"\z") for token in (INTEGER_TOKEN, INTEGER_TOKEN, DECIMAL_TOKEN)) + r"\z"
+
+
+def _typed(line: Column) -> dict[str, Column]:
+    """The parts of a line that has the form of a rating; null where a number is out of range."""
+    rating = F.split_part(line, F.lit(" "), F.lit(3)).try_cast("double")
+    return {
+        "user_id": F.split_part(line, F.lit(" "), F.lit(1)).try_cast("bigint"),
+        "item_id": F.split_part(line, F.lit(" "), F.lit(2)).try_cast("bigint"),
+        "rating": F.when(F.abs(rating) != float("inf"), rating),
+    }
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """``lines`` plus typed ``user_id, item_id, rating`` and a reject ``reason`` (null when valid)."""
-    tokens = split_exact(strip_trailing_blanks(F.col("line")), " ")
-    user = to_integer(F.get(F.col("_tok"), 0))
-    item = to_integer(F.get(F.col("_tok"), 1))
-    rating = to_finite_double(F.get(F.col("_tok"), 2))
-    return (
-        lines.withColumn("_tok", tokens)
-        .withColumn("_arity_ok", F.size("_tok") == 3)
-        .withColumn("user_id", F.when(F.col("_arity_ok"), user))
-        .withColumn("item_id", F.when(F.col("_arity_ok"), item))
-        .withColumn("rating", F.when(F.col("_arity_ok"), rating))
-        .withColumn(
-            "reason",
-            F.when(~F.col("_arity_ok"), F.lit("arity"))
-            .when(
-                F.col("user_id").isNull()
-                | F.col("item_id").isNull()
-                | F.col("rating").isNull(),
-                F.lit("type"),
-            ),
-        )
+    line = strip_trailing_blanks(F.col("line"))
+    well_formed = line.rlike(RATING_LINE)
+    typed = {name: F.when(well_formed, value) for name, value in _typed(line).items()}
+    two_gaps = F.length(line) - F.length(F.translate(line, " ", "")) == 2
+    complete = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()
+    return lines.withColumns(typed).withColumn(
+        "reason", F.when(~complete, F.when(two_gaps, F.lit("type")).otherwise(F.lit("arity")))
     )
 
 
@@ -55,8 +49,10 @@ def valid_rating_events(lines: DataFrame) -> DataFrame:
     ``lines`` has ``seq, arrived_at, line``; redelivered lines stay, each is
     one event. Works on batch and streaming DataFrames alike.
     """
-    return parse_lines(lines).where(F.col("reason").isNull()).select(
-        "seq", "arrived_at", "user_id", "item_id", "rating"
+    line = strip_trailing_blanks(F.col("line"))
+    typed = [value.alias(name) for name, value in _typed(line).items()]
+    return lines.where(line.rlike(RATING_LINE)).select("seq", "arrived_at", *typed).dropna(
+        subset=["user_id", "item_id", "rating"]
     )
 
 
