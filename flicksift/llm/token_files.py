@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import struct
 import uuid
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flicksift.llm.storage import saved
+from flicksift.llm.worker import kept_by_worker
 
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEK_TABLE_MAGIC = 0x8F92EAB1
@@ -35,7 +37,10 @@ HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("compressed", "<u4"), ("content", "<u4"), ("checksum", "<u4")])
 FOOTER = "<IBI"
 FOOTER_BYTES = struct.calcsize(FOOTER)
-KNOWN_WORDS = 800_000
+# What the known words of one Python worker may take, and what an entry takes besides its letters and ids.
+KNOWN_BYTES = 160_000_000
+BYTES_PER_WORD = 190
+LONG_WORD = 200
 # Lower-case letters that need no normalising.
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -53,11 +58,12 @@ class WordIds(dict):
 
     Tokenizers that drop white space encode each word on its own, and a word's
     closing punctuation apart from the word, so both are looked up again and
-    again instead of being encoded in every text.
+    again instead of being encoded in every text. Very long ones are not kept.
     """
 
     def __init__(self, tokenizer):
         super().__init__()
+        self.size = 0
         self.tokenizer = tokenizer
         self.model = tokenizer.model
         self.letters = self._letters_as_given()
@@ -83,8 +89,8 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
+        if len(word) > LONG_WORD:
+            return self.encoded(word)
         stem = word.rstrip(PUNCTUATION)
         if stem != word and stem.isalpha():
             ids = self[stem.lower() if stem.isascii() else stem] + self[word[len(stem) :]]
@@ -92,6 +98,10 @@ class WordIds(dict):
             ids = self.of_letters(word)
         else:
             ids = self.encoded(word)
+        self.size += BYTES_PER_WORD + len(word) + len(ids)
+        if self.size > KNOWN_BYTES:
+            self.clear()
+            self.size = 0
         self[word] = ids
         return ids
 
@@ -101,11 +111,12 @@ class WordIds(dict):
 
 def _write_files(tokenizer_json: str, end_id: int, folder: str, word_by_word: bool):
     end = np.array([end_id], dtype="<u4").tobytes()
+    known_as = "word ids", crc32(tokenizer_json.encode())
 
     def run(batches):
         from tokenizers import Tokenizer
 
-        words = WordIds(Tokenizer.from_str(tokenizer_json))
+        words = kept_by_worker(known_as, lambda: WordIds(Tokenizer.from_str(tokenizer_json)))
         encode = words.of_text if word_by_word else words.encoded
         packer = zstandard.ZstdCompressor(level=3, write_checksum=True)
         store, path = open_store(folder)
