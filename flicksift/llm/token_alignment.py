@@ -48,17 +48,20 @@ def cuts(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
     cuts_a, cuts_b = [], []
     i = j = 0
     while i < len(ends_a):
-        step = 1
-        while step:
-            if i + step <= len(ends_a) and ends_a[i : i + step] == ends_b[j : j + step]:
-                cuts_a.extend(range(i + 1, i + step + 1))
-                cuts_b.extend(range(j + 1, j + step + 1))
-                i, j, step = i + step, j + step, 2 * step
-            else:
-                step //= 2
-        if i < len(ends_a):
-            while ends_a[i] != ends_b[j]:
-                if ends_a[i] < ends_b[j]:
+        if ends_a[i] == ends_b[j]:
+            step = 1
+            while step:
+                if ends_a[i : i + step] == ends_b[j : j + step]:
+                    # Past the common end both stretches are cut short alike.
+                    step = min(step, len(ends_a) - i)
+                    cuts_a.extend(range(i + 1, i + step + 1))
+                    cuts_b.extend(range(j + 1, j + step + 1))
+                    i, j, step = i + step, j + step, 2 * step
+                else:
+                    step //= 2
+        else:
+            while (end_a := ends_a[i]) != (end_b := ends_b[j]):
+                if end_a < end_b:
                     i += 1
                 else:
                     j += 1
@@ -115,28 +118,37 @@ class AlignedWords(dict):
                 self[word] = self.older[word]
             else:
                 new.append(word)
-        of_a = self.a.encode_batch_fast([f" {word}" for word in new], add_special_tokens=False)
-        for word, a, b in zip(new, of_a, self.b.encode(new, num_threads=1)):
-            self[word] = self.aligned(word, a.ids, b)
+        for word, b in zip(new, self.b.encode(new, num_threads=1)):
+            # Encoding a few words as a batch would mostly wait for its threads.
+            self[word] = self.aligned(word, self.a.encode(f" {word}", add_special_tokens=False).ids, b)
 
     def aligned(self, word: str, a: list[int], b: list[int]) -> tuple[bytes, str, bytes] | None:
         parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
         if not b"".join(parts_a) == b"".join(parts_b) == f" {word}".encode():
             return None
+        ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
+        if ends_a == ends_b:
+            links = [n for x, y in zip(a, b) for n in (x << 32 | y, 1)]
+            text = ";".join([f"{x}|{y}" for x, y in zip(a, b)])
+            return pack("4q", len(a), len(a), len(a), len(a)), text, pack(f"{len(links)}q", *links)
         text, links = [], []
-        n_links = i = j = 0
-        for to_i, to_j in zip(*cuts(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))):
+        i = j = 0
+        for to_i, to_j in zip(*cuts(ends_a, ends_b)):
             if to_i - i == to_j - j == 1:
-                text.append(f"{a[i]}|{b[j]}")
-                links += (a[i] << 32 | b[j], 1)
-                n_links += 1
+                x, y = a[i], b[j]
+                text.append(f"{x}|{y}")
+                links += (x << 32 | y, 1)
+            elif to_i - i == 1:
+                x, group_b = a[i], b[j:to_j]
+                text.append(f"{x}|{','.join(map(str, group_b))}")
+                for y in group_b:
+                    links += (x << 32 | y, 1)
             else:
                 group_a, group_b = a[i:to_i], b[j:to_j]
                 text.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-                n_links += len(group_a) * len(group_b)
                 links += self._links(group_a, group_b)
             i, j = to_i, to_j
-        return pack("4q", len(a), len(b), len(text), n_links), ";".join(text), array("q", links).tobytes()
+        return pack("4q", len(a), len(b), len(text), sum(links[1::2])), ";".join(text), pack(f"{len(links)}q", *links)
 
     @staticmethod
     def _links(group_a: list[int], group_b: list[int]) -> list[int]:
