@@ -99,7 +99,8 @@ def _statistics_by_id(batches):
 def train_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> Discriminant:
     """Fit on the documents that ``labels`` (``doc_id, quality`` 0 or 1) covers.
 
-    Other labels and rows without a text's doc_id are ignored. Both classes are needed.
+    Other labels and rows without a text's doc_id are ignored. If all labelled documents
+    have one quality, every text scores as that; if there are none, every text scores 1.
     Texts become statistics where they are read, so the join with the labels moves no text.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("bigint").alias("label"))
@@ -117,7 +118,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) ->
     for row in classes:
         moments[row.label] = np.reshape(row.cells, (side, side))
     if not moments[:, 0, 0].all():
-        raise ValueError("labelled documents of both qualities are needed")
+        alike = np.zeros((2, FEATURES)), np.array([np.eye(FEATURES)] * 2), np.zeros(2)
+        return Discriminant(np.array([0.0, -50.0] if moments[0, 0, 0] else [-50.0, 0.0]), *alike)
     return fit_discriminant(moments[:, 0, 0], moments[:, 0, 1:], moments[:, 1:, 1:], shrinkage)
 
 

@@ -41,6 +41,16 @@ def test_quality_on_held_out_texts(spark):
     assert quality_scores(odd.limit(0), model).count() == 0
 
 
+def test_quality_without_labels_of_both_kinds(spark):
+    docs = spark.createDataFrame([(1, "Some text."), (2, None)], "doc_id bigint, text string")
+    for known, score in (([], 1), ([(1, 1)], 1), ([(1, 0)], 0)):
+        labels = spark.createDataFrame(known, "doc_id bigint, quality int")
+        model = train_quality(docs, labels)
+        assert [round(r.score, 6) for r in quality_scores(docs, model).collect()] == [score, score]
+        assert good_documents(docs, model).count() == 2 * score
+        assert quality_scores(docs.limit(0), train_quality(docs.limit(0), labels)).count() == 0
+
+
 def plain_judgement(url, rules):
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     ends = [rest.index(c) for c in "/?#" if c in rest]
