@@ -36,6 +36,9 @@ CHARS_AT_ONCE = 1 << 20
 KNOWN_BYTES = 110_000_000
 BYTES_PER_WORD = 350
 BYTES_PER_LETTER = 15
+# Marks that often end a word, and how many of them are looked up apart from it.
+CLOSING_MARKS = ".,;:!?"
+LONGEST_ENDING = 3
 # A pair that more than this share of all rows has is counted as frequent; there are at most as many such pairs.
 FREQUENT_PAIRS = 100_000
 
@@ -49,8 +52,10 @@ def cuts(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
     i = j = 0
     while i < len(ends_a):
         if ends_a[i] == ends_b[j]:
-            step = 1
-            while step:
+            i, j, step = i + 1, j + 1, 2
+            cuts_a.append(i)
+            cuts_b.append(j)
+            while step and i < len(ends_a) and ends_a[i] == ends_b[j]:
                 if ends_a[i : i + step] == ends_b[j : j + step]:
                     # Past the common end both stretches are cut short alike.
                     step = min(step, len(ends_a) - i)
@@ -84,6 +89,7 @@ def byte_level_letters() -> dict[str, int]:
 class AlignedWords(dict):
     """By word: its numbers of tokens and groups, its groups as text, and its links with how often they occur.
 
+    The numbers stand once for each part that was aligned on its own: the word and the marks that end it.
     A word that one of the tokenizers doesn't give back byte for byte has None.
     """
 
@@ -99,6 +105,11 @@ class AlignedWords(dict):
         # Special tokens may use other letters, but never stand for text here.
         self.bytes_a = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
         self.bytes_b = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
+        # Byte-level tokenizers always part letters from marks. The other one does unless it has a piece with both.
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        joined = {mark for piece in pieces for letter, mark in zip(piece, piece[1:]) if letter.isalpha()}
+        self.closing = "".join(mark for mark in CLOSING_MARKS if mark not in joined)
+        self.endings: dict[str, tuple[bytes, str, bytes] | None] = {}
         self.older, self.size = {}, 0
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -112,43 +123,63 @@ class AlignedWords(dict):
             self.clear()
         missing = [word for word in words if word not in self]
         self.size += sum(map(len, missing)) * BYTES_PER_LETTER + BYTES_PER_WORD * len(missing)
-        new = []
+        new, ended = {}, []
         for word in missing:
+            stem = word.rstrip(self.closing)
             if word in self.older:
                 self[word] = self.older[word]
+            elif 0 < len(word) - len(stem) <= LONGEST_ENDING and stem[-1:].isalpha():
+                ended.append((word, stem))
+                if stem in self.older:
+                    self[stem] = self.older[stem]
+                elif stem not in self:
+                    new[stem] = None
             else:
-                new.append(word)
-        for word, b in zip(new, self.b.encode(new, num_threads=1)):
+                new[word] = None
+        for word, b in zip(new, self.b.encode(list(new), num_threads=1)):
             # Encoding a few words as a batch would mostly wait for its threads.
-            self[word] = self.aligned(word, self.a.encode(f" {word}", add_special_tokens=False).ids, b)
-
-    def aligned(self, word: str, a: list[int], b: list[int]) -> tuple[bytes, str, bytes] | None:
+            text = f" {word}"
+            self[word] = self.aligned(text, self.a.encode(text, add_special_tokens=False).ids, b)
+        for word, stem in ended:
+            of_stem, of_ending = self[stem], self._ending(word[len(stem) :])
+            self[word] = of_stem and of_ending and (
+                of_stem[0] + of_ending[0], f"{of_stem[1]};{of_ending[1]}", of_stem[2] + of_ending[2]
+            )
+
+    def _ending(self, marks: str) -> tuple[bytes, str, bytes] | None:
+        """The alignment of marks that follow a letter."""
+        if marks not in self.endings:
+            after_letter = self.b.encode(f"a{marks}")[1:]
+            self.endings[marks] = self.aligned(marks, self.a.encode(marks, add_special_tokens=False).ids, after_letter)
+        return self.endings[marks]
+
+    def aligned(self, text: str, a: list[int], b: list[int]) -> tuple[bytes, str, bytes] | None:
         parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if not b"".join(parts_a) == b"".join(parts_b) == f" {word}".encode():
+        if not b"".join(parts_a) == b"".join(parts_b) == text.encode():
             return None
         ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
         if ends_a == ends_b:
             links = [n for x, y in zip(a, b) for n in (x << 32 | y, 1)]
-            text = ";".join([f"{x}|{y}" for x, y in zip(a, b)])
-            return pack("4q", len(a), len(a), len(a), len(a)), text, pack(f"{len(links)}q", *links)
-        text, links = [], []
+            groups = ";".join([f"{x}|{y}" for x, y in zip(a, b)])
+            return pack("4q", len(a), len(a), len(a), len(a)), groups, pack(f"{len(links)}q", *links)
+        groups, links = [], []
         i = j = 0
         for to_i, to_j in zip(*cuts(ends_a, ends_b)):
             if to_i - i == to_j - j == 1:
                 x, y = a[i], b[j]
-                text.append(f"{x}|{y}")
+                groups.append(f"{x}|{y}")
                 links += (x << 32 | y, 1)
             elif to_i - i == 1:
                 x, group_b = a[i], b[j:to_j]
-                text.append(f"{x}|{','.join(map(str, group_b))}")
+                groups.append(f"{x}|{','.join(map(str, group_b))}")
                 for y in group_b:
                     links += (x << 32 | y, 1)
             else:
                 group_a, group_b = a[i:to_i], b[j:to_j]
-                text.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
+                groups.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
                 links += self._links(group_a, group_b)
             i, j = to_i, to_j
-        return pack("4q", len(a), len(b), len(text), sum(links[1::2])), ";".join(text), pack(f"{len(links)}q", *links)
+        return pack("4q", len(a), len(b), len(groups), sum(links[1::2])), ";".join(groups), pack(f"{len(links)}q", *links)
 
     @staticmethod
     def _links(group_a: list[int], group_b: list[int]) -> list[int]:

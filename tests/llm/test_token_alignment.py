@@ -75,3 +75,13 @@ def test_matches_plain_alignment(spark, monkeypatch, frequent, chars):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert with_link_counts(align_tokens(docs, *PATHS)).count() == 0
+
+
+def test_closing_marks(spark):
+    """Words with marks after them, looked up apart from each other, and marks that stand alone."""
+    texts = ["ends. ends, ends ends?! , ... x..... é; 5. don't. Word", "new.\nLine end.", "²,", "end ."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in align_tokens(docs.coalesce(1), *PATHS).collect():
+        groups = plain_groups(texts[row.doc_id])
+        assert row.groups == ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+        assert row.n_groups == len(groups)
