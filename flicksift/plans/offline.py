@@ -8,6 +8,8 @@ reflects what was actually stored.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +100,37 @@ def similarity_export(spark: SparkSession, data_dir: str, run_tag: str = "export
     return similarity_text.read_export_lines(spark, folder)
 
 
+def model_selection(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    ranks: tuple[int, ...] = (5, 10, 20),
+    regs: tuple[float, ...] = (0.01, 0.1),
+    seed: int = 42,
+) -> DataFrame:
+    """Train one model per rank and regularization and compare their hold-out errors:
+    ``rank, reg, n_scored, n_cold, rmse, best``.
+
+    The ratings are prepared once for all of them. Every model is saved under
+    ``candidates``, the one with the lowest error (on a tie the smaller rank, then the
+    smaller regularization) also under ``model``.
+    """
+    root = out_dir or new_run_dir(spark, "model-selection")
+    table = als.training_table(ratings.training_ratings(read_table(spark, data_dir, "ratings")))
+    holdout = materialize(ratings.holdout_ingest(read_table(spark, data_dir, "holdout_ratings")))
+    errors = {}
+    for rank, reg in product(ranks, regs):
+        path = f"{root}/candidates/rank-{rank}-reg-{reg}"
+        model_store.save_factors(*als.als_train(table, rank=rank, reg=reg, seed=seed), path)
+        errors[rank, reg] = path, fx.holdout_rmse(holdout, *model_store.load_factors(spark, path)).first()
+    best = min(errors, key=lambda setting: (errors[setting][1].rmse is None, errors[setting][1].rmse or 0.0, setting))
+    model_store.save_factors(*model_store.load_factors(spark, errors[best][0]), f"{root}/model")
+    return spark.createDataFrame(
+        [(*setting, found.n_scored, found.n_cold, found.rmse, setting == best) for setting, (_, found) in errors.items()],
+        "rank int, reg double, n_scored bigint, n_cold bigint, rmse double, best boolean",
+    )
+
+
 def build_index(
     spark: SparkSession,
     item_factors: DataFrame,
