@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from flicksift.operators import blocks
 from flicksift.operators import factors as fx
 from flicksift.operators import similarity as sim
 from flicksift.operators.sequence import dense_index, ordinal_within_key, ranged_ordinal_within_key
@@ -93,6 +94,33 @@ def test_blocked_top_n_equals_brute_force(spark, exclude):
         assert have == want
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_only_final_lists_leave_the_tasks(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(blocks, "WIDE_RIGHT_ROWS", 8)
+    rng = np.random.default_rng(4)
+    u, i = rng.normal(size=(90, 3)), rng.normal(size=(75, 3))
+    i[60] = i[3]  # equal scores in different blocks
+    left = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(u)], "id bigint, v array<double>")
+    right = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(i)], "id bigint, v array<double>")
+    lists = blocks.blocked_top_k(
+        left, right, 6, dim=3, left_rows=90, right_rows=75, block_rows=8, broadcast_bytes=broadcast_bytes
+    ).collect()
+    assert sorted(r.id for r in lists) == list(range(90))  # one list each, not one per pair of blocks
+    for r in lists:
+        want = np.lexsort((np.arange(75), -(u[r.id] * i).sum(axis=1)))[:6]
+        assert [e.id for e in r.best] == want.tolist()
+
+
+def test_similar_pairs_without_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "WIDE_RIGHT_ROWS", 8)
+    v = np.random.default_rng(6).normal(size=(70, 3))
+    vectors = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(v)], "id bigint, v array<double>")
+    got = blocks.blocked_cosine_pairs(vectors, 0.6, dim=3, rows=70, block_rows=8, broadcast_bytes=0).collect()
+    d = v / np.linalg.norm(v, axis=1)[:, None]
+    want = {(a, b) for a, b in zip(*np.nonzero(d @ d.T >= 0.6)) if a != b}
+    assert len(got) == len(want) and {(r.item_id, r.neighbor_id) for r in got} == want
+
+
 def test_mse_example(spark):
     users = _factors(spark, [1], [(1.0,)], "user_id")
     items = _factors(spark, [10, 11], [(3.0,), (4.0,)], "item_id")
