@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flicksift.operators import blocks
 from flicksift.operators import factors as fx
+from flicksift.operators import nearline as nl
 from flicksift.operators import similarity as sim
 from flicksift.operators.sequence import dense_index, ordinal_within_key, ranged_ordinal_within_key
 from flicksift.plans import nearline, offline
@@ -64,6 +65,30 @@ def test_index_from_vectors_equals_cut_edges(spark):
     assert sorted(direct) == sorted(cut)
 
 
+def test_complete_lists_hold_all_edges_in_order(spark, capsys):
+    vecs = np.random.default_rng(5).normal(size=(150, 3)).astype(np.float32)
+    vecs[40] = vecs[41] = vecs[90]  # exact ties
+    vectors = sim.item_vectors(_factors(spark, range(150), vecs, "item_id"))
+    lists = sim.complete_lists(vectors, block_rows=16)
+    edges = sim.item_similarity(vectors, block_rows=16)
+    lists.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("MapInArrow")[0]  # no edge is shuffled
+    assert sorted(lists.collect()) == sorted(sim.neighbor_lists(edges).collect())
+    assert sorted(sim.list_edges(lists, 4).collect()) == sorted(sim.top_k_neighbors(edges, 4).collect())
+
+
+def test_seen_items_are_left_out_without_shuffling_candidates(spark, capsys):
+    events = spark.createDataFrame([(1, 7, 10), (2, 7, 11)], "seq bigint, user_id bigint, item_id bigint")
+    history = spark.createDataFrame([(1, 10), (2, 10), (2, 11)], "seq bigint, item_id bigint")
+    index = spark.createDataFrame(
+        [(10, 11, 0.9), (10, 12, 0.8), (11, 10, 0.9), (11, 13, 0.7)], "item_id bigint, neighbor_id bigint, sim double"
+    )
+    got = nl.exclude_seen(events, history, index)
+    assert sorted(got.collect()) == [(1, 7, 11), (1, 7, 12), (2, 7, 13)]
+    got.explain()
+    assert "LeftAnti" not in capsys.readouterr().out
+
+
 def test_nearline_job_loads_the_stored_index(spark, data_root, tmp_path):
     data = str(data_root / "sf0.001")
     offline.similarity_index_job(spark, data, str(tmp_path / "stored"))
