@@ -34,7 +34,6 @@ def _expected(index, events, max_history):
 def test_evidence_of_items_rated_in_many_events(spark, monkeypatch):
     # Small bounds: a popular item's events are dealt out in parts, and lists are cut into more blocks.
     monkeypatch.setattr(nl, "EVENTS_AT_ONCE", 20)
-    monkeypatch.setattr(sn, "LEAST_BLOCKS", 2)
     monkeypatch.setattr(sn, "LISTS_AT_ONCE", 10)
     monkeypatch.setattr(sn, "LOOKUPS_AT_ONCE", 16)
     index, events, edges, ordered = _tables(spark)
