@@ -15,6 +15,7 @@ from flicksift.operators import similarity as sim
 from flicksift.operators.sequence import dense_index, ordinal_within_key, ranged_ordinal_within_key
 from flicksift.plans import nearline, offline
 from flicksift.plans.similarity import INDEX_SCHEMA
+from flicksift.session import measured_bytes
 
 
 def _factors(spark, ids, vecs, id_col):
@@ -207,3 +208,8 @@ def test_approx_similarity_returns_only_true_edges_and_most_of_them(spark):
     assert len(approx) >= 0.9 * len(exact)
     strong = [k for k, v in exact.items() if v >= 0.9]
     assert sum(k in approx for k in strong) >= 0.99 * len(strong)
+
+
+def test_float_vectors_count_four_bytes_an_element(spark):
+    vectors = _factors(spark, [1, 2], [[0.5] * 10] * 2, "item_id")
+    assert measured_bytes(vectors) == 2 * (8 + 8 + 8 + 40)
