@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,6 +211,24 @@ def test_approx_similarity_returns_only_true_edges_and_most_of_them(spark):
     assert sum(k in approx for k in strong) >= 0.99 * len(strong)
 
 
+def test_few_pairs_are_scored_for_the_best_item_of_each_user(monkeypatch):
+    rng = np.random.default_rng(8)
+    users, items = rng.normal(size=(300, 6)), rng.normal(size=(6000, 6))
+    items[7], items[8], items[50:60] = 0, items[8] * 1e9, items[60]
+    users[3] *= 1e-9
+    scored, compared, exact, cells = [], [], blocks._pair_scores, blocks._true_cells
+    monkeypatch.setattr(blocks, "_pair_scores", lambda l, r, rows, *a: scored.append(len(rows)) or exact(l, r, rows, *a))
+    monkeypatch.setattr(blocks, "_true_cells", lambda flags: compared.append(flags.size) or cells(flags))
+    best = blocks._Best(np.arange(300), users, pa.array([None] * 300, pa.list_(pa.int64())), 1, None)
+    for a in range(0, 6000, 500):
+        best.add(np.arange(a, a + 500), items[a:a + 500])
+    products = (users[:, None] * items[None]).sum(axis=2)
+    assert [x[0]["id"] for x in best.batch().column("best").to_pylist()] == products.argmax(axis=1).tolist()
+    assert sum(scored) < 300 * 30
+    # Items too short to be anyone's best aren't even compared.
+    assert sum(compared) < 300 * 6000 * 0.8
+
+
 def test_float_vectors_count_four_bytes_an_element(spark):
     vectors = _factors(spark, [1, 2], [[0.5] * 10] * 2, "item_id")
     assert measured_bytes(vectors) == 2 * (8 + 8 + 8 + 40)
