@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from flicksift.operators import nearline as nl
 from flicksift.operators import shared_neighbors as sn
 
@@ -51,3 +53,23 @@ def test_evidence_is_counted_where_it_is_built(spark):
         return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
     assert shuffles(nl.rank_scores(nl.candidate_scores(evidence))) == shuffles(evidence) > 0
+
+
+def test_candidates_of_an_item_rated_in_many_events(spark, monkeypatch):
+    # Nothing is small enough to be sent to the events, and small partitions stay apart.
+    monkeypatch.setattr(nl, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(nl, "EVENTS_AT_ONCE", 20)
+    index, events, edges, ordered = _tables(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = nl.candidate_items(ordered, edges).withColumn("task", F.spark_partition_id()).collect()
+        unseen = nl.exclude_seen(ordered, nl.recent_ratings(ordered, None, 10), edges).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = {(seq, c, sim) for seq, _, rated, _, _ in events for c, sim in index.get(rated, {}).items()}
+    assert len(found) == len(expected) and {(r.seq, r.candidate_id, r.sim) for r in found} == expected
+    assert len({r.task for r in found if r.item_id == 3}) > 1
+    seen = {e[0]: {o[2] for o in events if o[1] == e[1] and e[4] - 10 <= o[4] <= e[4]} for e in events}
+    assert sorted((r.seq, r.candidate_id) for r in unseen) == sorted((s, c) for s, c, _ in expected if c not in seen[s])
